@@ -1,0 +1,45 @@
+"""Small helpers for job-owned state folders on the cluster file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_dir_names(spark: SparkSession, path: str) -> list[str]:
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def shared_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the session's checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir`` (or the context's
+    checkpoint directory). Only a local-mode session with neither set gets a
+    folder of its own; on a cluster the setting is required, since state must
+    live on storage every executor and a restarted driver can reach.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming state")
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="branchlens-")
+        sc.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
