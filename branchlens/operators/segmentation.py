@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +43,6 @@ def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out
 
 
-def _assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(cols), outputCol="__features").transform(df)
-
-
 def _centers_table(spark, centers: list[list[list[float]]]) -> DataFrame:
     """Per-run centroid lists as a small table (model parameters).
 
@@ -324,25 +318,42 @@ def select_k(
 
 
 def pca_2d(points: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Scores on the first two principal axes of already-centred features.
+    """Scores on the first two principal axes of the centred features.
 
-    Each axis's sign is fixed so that its largest loading is positive.
-    Fewer than two points give 0 and 0.
+    The covariance matrix (features x features) comes from one aggregate
+    over the points; its eigenvectors are model parameters computed on the
+    driver, and the scores are column expressions. Each axis's sign is fixed
+    so that its largest loading is positive. Fewer than two points give 0 and 0.
     """
-    n = points.count()
+    import numpy as np
+
+    d = len(cols)
+    aggs = [F.count("*").alias("n")] + [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [
+        F.sum(F.col(cols[i]).cast("double") * F.col(cols[j]).cast("double")).alias(f"p{i}_{j}")
+        for i in range(d)
+        for j in range(i, d)
+    ]
+    row = points.agg(*aggs).first()
+    n = int(row["n"])
     if n < 2:
         return points.select(key, F.lit(0.0).alias("pca_1"), F.lit(0.0).alias("pca_2"))
-    data = _assemble(points, cols)
-    model = PCA(k=2, inputCol="__features", outputCol="__pca").fit(data)
-    pc = model.pc.toArray()
-    signs = []
-    for j in range(2):
-        col = pc[:, j]
-        idx = int(abs(col).argmax())
-        signs.append(1.0 if col[idx] >= 0 else -1.0)
-    arr = vector_to_array(F.col("__pca"))
-    return model.transform(data).select(
-        key,
-        (arr[0] * F.lit(signs[0])).alias("pca_1"),
-        (arr[1] * F.lit(signs[1])).alias("pca_2"),
-    )
+    mean = np.array([row[f"s{i}"] / n for i in range(d)])
+    cov = np.zeros((d, d))
+    for i in range(d):
+        for j in range(i, d):
+            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:2]
+    axes = []
+    for j in order:
+        v = vecs[:, j]
+        if v[int(np.abs(v).argmax())] < 0:
+            v = -v
+        axes.append(v)
+    centred = [F.col(c).cast("double") - F.lit(float(mean[i])) for i, c in enumerate(cols)]
+
+    def score(v):
+        return sum((cc * F.lit(float(w)) for cc, w in zip(centred, v)), F.lit(0.0))
+
+    return points.select(key, score(axes[0]).alias("pca_1"), score(axes[1]).alias("pca_2"))
