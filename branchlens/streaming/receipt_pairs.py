@@ -1,87 +1,87 @@
 """Per-branch item-pair support and lift, maintained while till lines arrive.
 
 Lines arrive in posting order: late lines can reach a receipt weeks after its
-other lines, and some lines arrive twice. The stream keeps, without a time
-cutoff, which (branch, receipt, item) memberships it has seen. Each
-micro-batch:
-
-1. finds the memberships it adds (repeats and already-known items add none);
-2. turns them into count changes: +1 basket for a receipt's first item,
-   +1 for each new (branch, item), and +1 for each new pair of a receipt
-   (a new item with every item already in that receipt, and new items among
-   themselves);
-3. folds the changes into a running snapshot of counts and publishes the pair
-   table from it.
-
-State for batch N is written under ``batch=N`` folders and every read of
-earlier state filters ``batch < N``, so re-running a batch after a failure
-rewrites the same folders with the same content: a restart neither loses nor
-double-counts lines. The stream's own checkpoint records which source files
-each batch read.
+other lines, and some lines arrive twice. The job has two steps:
+
+1. A stateful operator keyed by (branch, receipt) keeps the set of items
+   seen on the receipt in Spark's state store, with no time cutoff, and
+   emits count changes for what is new: +1 basket for a receipt's first
+   item, +1 for each new item, and +1 for each new pair (a new item with
+   every item already on the receipt, and new items among themselves).
+   Repeats and already-known items emit nothing.
+2. ``foreachBatch`` folds each batch's changes into a running snapshot of
+   basket, item and pair counts (one row per key, so its size follows the
+   number of distinct pairs, not the history) and publishes the pair table.
+
+The state store is versioned by batch, and the snapshot for batch N is
+written under ``batch=N`` from the newest snapshot before N, so a batch
+replayed after a failure recomputes and rewrites the same result: a restart
+neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from branchlens.streaming.storage import list_dir_names
 
-MEMBERS = "members"
 COUNTS = "counts"
 PUBLISHED = "pairs"
 COUNT_SCHEMA = "kind string, branch_id bigint, a string, b string, n bigint"
-
-
-def _read_batches(spark: SparkSession, path: str, before: int, schema: str) -> DataFrame:
-    """Rows of ``batch=<id>`` folders under ``path`` with id < ``before``."""
-    ids = sorted(
-        int(n.split("=", 1)[1]) for n in list_dir_names(spark, path) if n.startswith("batch=")
+STATE_SCHEMA = "items array<string>"
+DELTA_COLUMNS = ["kind", "branch_id", "a", "b", "n"]
+
+
+def receipt_changes(known: set[str], arrived: set[str], branch_id: int) -> list[tuple]:
+    """Count changes when ``arrived`` items reach a receipt that held ``known``."""
+    new = sorted(arrived - known)
+    if not new:
+        return []
+    rows: list[tuple] = []
+    if not known:
+        rows.append(("basket", branch_id, None, None, 1))
+    rows += [("item", branch_id, x, None, 1) for x in new]
+    for x in new:
+        rows += [("pair", branch_id, min(x, k), max(x, k), 1) for k in known]
+    rows += [("pair", branch_id, new[i], y, 1) for i in range(len(new)) for y in new[i + 1:]]
+    return rows
+
+
+def _receipt_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    branch_id = int(key[0])
+    known = set(state.get[0]) if state.exists else set()
+    arrived: set[str] = set()
+    for pdf in batches:
+        arrived.update(str(x) for x in pdf["item"].dropna())
+    rows = receipt_changes(known, arrived, branch_id)
+    if rows:
+        state.update((sorted(known | arrived),))
+        yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
+
+
+def count_changes_stream(lines: DataFrame) -> DataFrame:
+    """Streaming count changes from a stream of till lines."""
+    members = lines.filter(F.col("item_id").isNotNull()).select(
+        "branch_id", "receipt_id", F.col("item_id").cast("string").alias("item")
+    )
+    return members.groupBy("branch_id", "receipt_id").applyInPandasWithState(
+        _receipt_state,
+        outputStructType=COUNT_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    ids = [i for i in ids if i < before]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/batch={i}" for i in ids])
 
 
-def _latest_counts(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
-    ids = sorted(
-        int(n.split("=", 1)[1]) for n in list_dir_names(spark, f"{state_dir}/{COUNTS}") if n.startswith("batch=")
-    )
-    ids = [i for i in ids if i < before]
-    if not ids:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{state_dir}/{COUNTS}/batch={ids[-1]}")
-
-
-def count_changes(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Basket, item and pair count changes caused by new memberships."""
-    touched = new.select("branch_id", "receipt_id").distinct()
-    old = known.join(touched, ["branch_id", "receipt_id"], "left_semi")
-    baskets = (
-        touched.join(old.select("branch_id", "receipt_id").distinct(), ["branch_id", "receipt_id"], "left_anti")
-        .groupBy("branch_id")
-        .agg(F.count("*").alias("n"))
-        .select(F.lit("basket").alias("kind"), "branch_id", F.lit(None).cast("string").alias("a"),
-                F.lit(None).cast("string").alias("b"), "n")
-    )
-    items = new.groupBy("branch_id", "item").agg(F.count("*").alias("n")).select(
-        F.lit("item").alias("kind"), "branch_id", F.col("item").alias("a"), F.lit(None).cast("string").alias("b"), "n"
-    )
-    nn = new.alias("x").join(new.alias("y"), ["branch_id", "receipt_id"]).filter(F.col("x.item") < F.col("y.item"))
-    no = new.alias("x").join(old.alias("y"), ["branch_id", "receipt_id"])
-    pair_rows = nn.select("branch_id", F.col("x.item").alias("a"), F.col("y.item").alias("b")).unionByName(
-        no.select(
-            "branch_id",
-            F.least(F.col("x.item"), F.col("y.item")).alias("a"),
-            F.greatest(F.col("x.item"), F.col("y.item")).alias("b"),
-        )
-    )
-    pairs = pair_rows.groupBy("branch_id", "a", "b").agg(F.count("*").alias("n")).select(
-        F.lit("pair").alias("kind"), "branch_id", "a", "b", "n"
-    )
-    return baskets.unionByName(items).unionByName(pairs)
+def _snapshot_ids(spark: SparkSession, state_dir: str) -> list[int]:
+    names = list_dir_names(spark, f"{state_dir}/{COUNTS}")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
 
 
 def pairs_from_counts(counts: DataFrame) -> DataFrame:
@@ -100,24 +100,22 @@ def pairs_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def process_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one micro-batch of till lines into the state and publish pairs."""
-    members_dir = f"{state_dir}/{MEMBERS}"
-    seen = lines.filter(F.col("item_id").isNotNull()).select(
-        "branch_id", "receipt_id", F.col("item_id").cast("string").alias("item")
-    ).distinct()
-    known = _read_batches(spark, members_dir, batch_id, "branch_id bigint, receipt_id bigint, item string")
-    new = seen.join(known, ["branch_id", "receipt_id", "item"], "left_anti").cache()
-    new.write.mode("overwrite").parquet(f"{members_dir}/batch={batch_id}")
-    previous = _latest_counts(spark, state_dir, batch_id)
+def fold_changes(spark: SparkSession, changes: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Fold one batch of count changes into the snapshot and publish pairs."""
+    earlier = [i for i in _snapshot_ids(spark, state_dir) if i < batch_id]
+    previous = (
+        spark.read.schema(COUNT_SCHEMA).parquet(f"{state_dir}/{COUNTS}/batch={earlier[-1]}")
+        if earlier
+        else spark.createDataFrame([], COUNT_SCHEMA)
+    )
     totals = (
-        previous.unionByName(count_changes(new, known))
+        previous.unionByName(changes.select(*DELTA_COLUMNS))
         .groupBy("kind", "branch_id", "a", "b")
         .agg(F.sum("n").cast("long").alias("n"))
     )
-    totals.write.mode("overwrite").parquet(f"{state_dir}/{COUNTS}/batch={batch_id}")
-    new.unpersist()
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(f"{state_dir}/{COUNTS}/batch={batch_id}")
+    path = f"{state_dir}/{COUNTS}/batch={batch_id}"
+    totals.write.mode("overwrite").parquet(path)
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(path)
     pairs_from_counts(counts).write.mode("overwrite").parquet(f"{state_dir}/{PUBLISHED}")
 
 
@@ -139,11 +137,10 @@ def run_receipt_pairs_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).select("branch_id", "receipt_id", "item_id")
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df.sparkSession, df, bid, state_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    changes = count_changes_stream(reader.parquet(source).select("branch_id", "receipt_id", "item_id"))
+    writer = changes.writeStream.foreachBatch(
+        lambda df, bid: fold_changes(df.sparkSession, df, bid, state_dir)
+    ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

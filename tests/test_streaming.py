@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from branchlens.operators import baskets as bk
 from branchlens.operators.bundles import item_sales_current
 from branchlens.streaming.item_sales import current_item_sales, upsert_item_sales
-from branchlens.streaming.receipt_pairs import process_batch, published_pairs, run_receipt_pairs_stream
+from branchlens.streaming.receipt_pairs import (
+    COUNT_SCHEMA,
+    fold_changes,
+    published_pairs,
+    receipt_changes,
+    run_receipt_pairs_stream,
+)
 from tests.compare import rows_of_spark, same_rows
 
 COLS = ["branch_id", "a", "b", "support", "lift"]
@@ -41,19 +47,27 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, data_root):
     assert ok, why
 
 
-def test_replayed_batch_and_late_repeated_lines(spark):
-    schema = "branch_id bigint, receipt_id bigint, item_id string"
-    b0 = spark.createDataFrame([(1, 1, "A"), (1, 2, "A"), (1, 2, "B")], schema)
-    # Batch 1 brings a late line for receipt 1 and an exact repeat.
-    b1 = spark.createDataFrame([(1, 1, "B"), (1, 2, "B"), (1, 3, "C")], schema)
+def test_late_and_repeated_lines_change_counts_once():
+    first = receipt_changes(set(), {"A"}, 1)
+    assert first == [("basket", 1, None, None, 1), ("item", 1, "A", None, 1)]
+    late = receipt_changes({"A"}, {"B", "A"}, 1)
+    assert late == [("item", 1, "B", None, 1), ("pair", 1, "A", "B", 1)]
+    assert receipt_changes({"A", "B"}, {"A"}, 1) == []
+
+
+def test_replayed_fold_is_idempotent(spark):
     state = tempfile.mkdtemp(prefix="run-")
-    process_batch(spark, b0, 0, state)
-    process_batch(spark, b1, 1, state)
-    process_batch(spark, b1, 1, state)  # replay after a failure
-    got = rows_of_spark(published_pairs(spark, state), COLS)
-    expected = rows_of_spark(bk.pair_support_lift(b0.union(b1)), COLS)
-    ok, why = same_rows(got, expected)
-    assert ok, why
+    c0 = spark.createDataFrame(
+        [("basket", 1, None, None, 2), ("item", 1, "A", None, 2), ("item", 1, "B", None, 1), ("pair", 1, "A", "B", 1)],
+        COUNT_SCHEMA,
+    )
+    c1 = spark.createDataFrame([("item", 1, "B", None, 1), ("pair", 1, "A", "B", 1)], COUNT_SCHEMA)
+    fold_changes(spark, c0, 0, state)
+    fold_changes(spark, c1, 1, state)
+    once = rows_of_spark(published_pairs(spark, state), COLS)
+    fold_changes(spark, c1, 1, state)  # replay after a failure
+    again = rows_of_spark(published_pairs(spark, state), COLS)
+    assert once == again == [(1, "A", "B", 1.0, 1.0)]
 
 
 def test_item_sales_upsert_is_order_independent(spark, data_root):
