@@ -418,6 +418,105 @@ WHERE line_no > 4 AND c0 IS NOT NULL AND c0 <> '' AND NOT regexp_full_match(c0,
   AND lower(c0) <> 'category' AND NOT starts_with(c0, 'REP')"""
 
 
+_MONTH_NAMES = "['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november', 'december']"
+_YEAR = "^(19|20)[0-9]{2}$"
+
+_MONTHLY_LONG = f"""
+ml_found AS (
+  SELECT file_name, line_no, cells,
+    list_filter(
+      list_transform(range(1, len(cells) + 1),
+        lambda i: {{'pos': i - 1, 'month': list_position({_MONTH_NAMES}, lower({_strip('cells[i]')}))}}),
+      lambda s: s.month IS NOT NULL) AS found
+  FROM monthly_report
+),
+ml_maps AS (
+  SELECT *, CASE WHEN len(list_distinct(list_transform(found, lambda s: s.month))) >= 3 THEN found END AS own_map
+  FROM ml_found
+),
+ml_carry AS (
+  SELECT *, last_value(own_map IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS month_map
+  FROM ml_maps
+),
+ml_year AS (
+  SELECT *, TRY_CAST({_strip('cells[list_filter(range(1, len(cells) + 1), lambda i: regexp_full_match(coalesce(' + _strip('cells[i]') + ", ''), '" + _YEAR + "') AND NOT list_contains(list_transform(coalesce(month_map, []), lambda s: s.pos), i - 1))[1]]")} AS INT) AS year_here,
+    {_strip("list_filter(cells, lambda c: regexp_matches(coalesce(c, ''), '(?i)\\bquillo\\b'))[1]")} AS branch
+  FROM ml_carry
+),
+ml_lines AS (
+  SELECT *, last_value(year_here IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS year
+  FROM ml_year
+),
+ml_long AS (
+  SELECT branch, year, m.month AS month,
+    coalesce(CASE WHEN v IN ('', '-', '.', '-.') THEN 0.0 ELSE TRY_CAST(v AS DOUBLE) END, 0.0) AS value
+  FROM (
+    SELECT branch, year, unnest(month_map) AS m, cells FROM ml_lines
+    WHERE own_map IS NULL AND year IS NOT NULL AND month_map IS NOT NULL AND branch IS NOT NULL
+  ), LATERAL (SELECT regexp_replace(coalesce(cells[m.pos + 1], ''), '[^0-9.\\-]', '', 'g') AS v)
+)"""
+MONTHLY_REPORT_LONG_SQL = f"WITH {_MONTHLY_LONG} SELECT branch, year, month::INT AS month, value FROM ml_long"
+MONTHLY_WINDOW_SUM_SQL = f"""WITH {_MONTHLY_LONG}
+SELECT lower({_strip("regexp_replace(" + _strip('branch') + ", '(?i)^quillo" + _WS + "*-?" + _WS + "*', '')")}) AS branch,
+  make_date(year, month, 1) AS month, sum(value) AS revenue
+FROM ml_long WHERE make_date(year, month, 1) BETWEEN DATE '2025-01-01' AND DATE '2026-01-01'
+GROUP BY ALL"""
+
+ITEM_REPORT_NUMERIC_COLUMNS_SQL = f"""
+WITH hdr AS (SELECT file_name, cells AS header FROM item_report WHERE line_no = 4),
+body AS (
+  SELECT r.file_name, r.cells, h.header FROM item_report r JOIN hdr h USING (file_name)
+  WHERE r.line_no > 4 AND NOT coalesce(
+    contains(r.cells[1], 'Page') OR contains(r.cells[1], 'REP_') OR contains(r.cells[1], 'Copyright')
+    OR regexp_full_match({_strip('r.cells[1]')}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{2}}')
+    OR {_strip('r.cells[1]')} = {_strip('h.header[1]')}, false)
+),
+cells AS (
+  SELECT file_name, header, unnest(range(1, len(cells) + 1)) AS pos, unnest(cells) AS cell FROM body
+)
+SELECT file_name, {_strip('any_value(header)[pos]')} AS "column", count({_strict('cell')}) > 0 AS numeric
+FROM cells WHERE pos > 1 GROUP BY file_name, pos HAVING count(cell) > 0"""
+
+PANEL_SANITIZE_SQL = f"""
+SELECT branch, category, {', '.join(
+    "coalesce(CASE WHEN regexp_full_match(" + _strip(c) + ", '" + _DEC + "') THEN CASE WHEN isfinite(TRY_CAST(" + _strip(c) + " AS DOUBLE)) THEN TRY_CAST(" + _strip(c) + " AS DOUBLE) END END, 0.0) AS " + c
+    for c in ("qty", "total_price", "total_cost", "total_cost_pct", "total_profit", "total_profit_pct"))}
+FROM category_export"""
+
+
+def _title(x: str) -> str:
+    chars = f"string_split({x}, '')"
+    return (
+        f"array_to_string(list_transform(range(1, len({chars}) + 1), lambda i: CASE WHEN i = 1 OR NOT "
+        f"regexp_full_match({chars}[i - 1], '\\pL') THEN upper({chars}[i]) ELSE lower({chars}[i]) END), '')"
+    )
+
+
+BRANCH_KEYS_SQL = f"""WITH {_RAW}
+SELECT raw, {_sc_key('raw')} AS branch_key, {_strip("'Quillo ' || " + _title(_sc_key('raw')))} AS branch FROM raw_branches"""
+
+_LOAD_MONTHLY_COLS = ", ".join(
+    f"{_lenient(m)} AS {m}"
+    for m in ("jan_2025", "feb_2025", "mar_2025", "apr_2025", "may_2025", "jun_2025", "jul_2025", "aug_2025",
+              "sep_2025", "oct_2025", "nov_2025", "dec_2025", "jan_2026")
+)
+LOAD_MONTHLY_SALES_SQL = f"""
+SELECT branch AS branch_raw, {_LOAD_MONTHLY_COLS}, total_2025, total_2026, total,
+  {_sc_key('branch')} AS branch_key, {_strip("'Quillo ' || " + _title(_sc_key('branch')))} AS branch
+FROM monthly_export WHERE {_sc_valid(_sc_key('branch'))}"""
+
+_STRUCT = ("overall_margin", "growth_rate", "volatility", "beverage_share", "top5_profit_share")
+IMPUTE_MEDIAN_SQL = f"""WITH {_DATASET},
+med AS (SELECT {', '.join(f'median({c}) AS {c}' for c in _STRUCT)} FROM dataset)
+SELECT d.branch_key, {', '.join(f'coalesce(d.{c}, m.{c}, 0.0) AS {c}' for c in _STRUCT)} FROM dataset d, med m"""
+STANDARDIZE_FEATURES_SQL = f"""WITH {_DATASET},
+st AS (SELECT {', '.join(f'avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}' for c in _STRUCT)} FROM dataset)
+SELECT d.branch_key, {', '.join(f'CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 0.0 ELSE (d.{c} - m_{c}) / s_{c} END AS {c}' for c in _STRUCT)}
+FROM dataset d, st"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -457,4 +556,12 @@ def reference_queries() -> dict[str, str]:
         "bundles_for_branch": BUNDLES_FOR_BRANCH_SQL,
         "report_headers": REPORT_HEADERS_SQL,
         "category_report_body": CATEGORY_REPORT_BODY_SQL,
+        "monthly_report_long": MONTHLY_REPORT_LONG_SQL,
+        "monthly_window_sum": MONTHLY_WINDOW_SUM_SQL,
+        "item_report_numeric_columns": ITEM_REPORT_NUMERIC_COLUMNS_SQL,
+        "panel_sanitize": PANEL_SANITIZE_SQL,
+        "branch_keys": BRANCH_KEYS_SQL,
+        "load_monthly_sales": LOAD_MONTHLY_SALES_SQL,
+        "impute_median": IMPUTE_MEDIAN_SQL,
+        "standardize_features": STANDARDIZE_FEATURES_SQL,
     }
