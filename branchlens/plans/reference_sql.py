@@ -517,6 +517,65 @@ SELECT d.branch_key, {', '.join(f'CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 0.0
 FROM dataset d, st"""
 
 
+_ALIASES = {
+    "branch": ("branch", "store", "location"),
+    "category": ("category",),
+    "item": ("item", "product", "description", "itemdescription"),
+    "qty": ("qty", "quantity"),
+    "total_cost": ("totalcost", "cost"),
+    "total_profit": ("totalprofit", "profit"),
+    "total_price": ("totalprice", "revenue", "totalamount"),
+}
+_CANONICALS = {
+    "monthly_export": ("branch",),
+    "category_export": ("branch", "category", "qty", "total_cost", "total_profit", "total_price"),
+    "product_export": ("branch", "item", "qty", "total_cost", "total_profit", "total_price"),
+}
+
+
+def _conform_rows() -> str:
+    rows = []
+    for table, canonicals in _CANONICALS.items():
+        for c in canonicals:
+            names = _ALIASES[c] + (("price",) if table == "product_export" and c == "total_price" else ())
+            rows.append(f"('{table}', '{c}', {list(names)})")
+    return ", ".join(rows)
+
+
+CONFORM_COLUMNS_SQL = f"""
+WITH wanted(table_name, canonical, aliases) AS (VALUES {_conform_rows()}),
+cols AS (
+  SELECT table_name, column_name, ordinal_position,
+    regexp_replace(lower(column_name), '[^a-z0-9]+', '', 'g') AS norm
+  FROM information_schema.columns WHERE table_name IN ('monthly_export', 'category_export', 'product_export')
+)
+SELECT w.table_name, w.canonical, arg_min(c.column_name, c.ordinal_position) AS source
+FROM wanted w LEFT JOIN cols c ON c.table_name = w.table_name AND list_contains(w.aliases, c.norm)
+GROUP BY w.table_name, w.canonical"""
+
+_PEER_COLS = ("avg_revenue", "total_revenue", "total_profit", "margin", "growth", "volatility", "food_share", "beverage_share")
+FEATURE_DESCRIBE_SQL = f"""{_FEATURES},
+longf AS (
+  SELECT name AS "column", x FROM features,
+  LATERAL (SELECT unnest([{', '.join(repr(c) for c in _PEER_COLS)}]) AS name,
+                  unnest([{', '.join(_PEER_COLS)}]) AS x)
+),
+nums AS (
+  SELECT "column", count(x) AS count, avg(x) AS mean, CASE WHEN count(x) > 1 THEN stddev_samp(x) END AS std,
+    min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+    max(x) AS max, NULL::BIGINT AS "distinct", NULL::VARCHAR AS top, NULL::BIGINT AS freq
+  FROM longf GROUP BY "column"
+),
+freqs AS (SELECT branch_id, count(*) AS n FROM features GROUP BY branch_id),
+txt AS (
+  SELECT 'branch_id' AS "column", sum(n)::BIGINT AS count, NULL::DOUBLE AS mean, NULL::DOUBLE AS std,
+    NULL::DOUBLE AS min, NULL::DOUBLE AS q25, NULL::DOUBLE AS q50, NULL::DOUBLE AS q75, NULL::DOUBLE AS max,
+    count(*)::BIGINT AS "distinct", arg_min(branch_id, (-n, branch_id)) AS top, max(n)::BIGINT AS freq
+  FROM freqs
+)
+SELECT * FROM nums UNION ALL SELECT * FROM txt"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -564,4 +623,6 @@ def reference_queries() -> dict[str, str]:
         "load_monthly_sales": LOAD_MONTHLY_SALES_SQL,
         "impute_median": IMPUTE_MEDIAN_SQL,
         "standardize_features": STANDARDIZE_FEATURES_SQL,
+        "conform_columns": CONFORM_COLUMNS_SQL,
+        "feature_describe": FEATURE_DESCRIBE_SQL,
     }
