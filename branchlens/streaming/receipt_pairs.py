@@ -1,82 +1,63 @@
 """Per-branch item-pair support and lift, maintained while till lines arrive.
 
 Lines arrive in posting order: late lines can reach a receipt weeks after its
-other lines, and some lines arrive twice. The job has two steps:
-
-1. A stateful operator keyed by (branch, receipt) keeps the set of items
-   seen on the receipt in Spark's state store, with no time cutoff, and
-   emits count changes for what is new: +1 basket for a receipt's first
-   item, +1 for each new item, and +1 for each new pair (a new item with
-   every item already on the receipt, and new items among themselves).
-   Repeats and already-known items emit nothing.
-2. ``foreachBatch`` folds each batch's changes into a running snapshot of
-   basket, item and pair counts (one row per key, so its size follows the
-   number of distinct pairs, not the history) and publishes the pair table.
-
-The state store is versioned by batch, and the snapshot for batch N is
-written under ``batch=N`` from the newest snapshot before N, so a batch
-replayed after a failure recomputes and rewrites the same result: a restart
-neither loses nor double-counts lines.
+other lines, and some lines arrive twice. The stream derives count changes
+with Spark's own stateful operators, whose state lives in the state store
+with no time cutoff:
+
+* ``dropDuplicates`` on (branch, receipt, item) passes each membership once,
+  so a repeated line changes nothing; its output is +1 for that item;
+* ``dropDuplicates`` on (branch, receipt) passes each receipt once: +1 basket;
+* a stream-stream self-join of the memberships on (branch, receipt) with
+  ``a < b`` emits every pair once, in the batch where its second item
+  arrives, however late: +1 for that pair.
+
+``foreachBatch`` then folds each batch's changes into a running snapshot of
+basket, item and pair counts (one row per key, so its size follows the
+number of distinct pairs rather than the history) and publishes the pair
+table. The state store is versioned by batch, and the snapshot for batch N
+is written under ``batch=N`` from the newest snapshot before N, so a batch
+replayed after a failure rewrites the same result: a restart neither loses
+nor double-counts lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from branchlens.streaming.storage import list_dir_names
 
 COUNTS = "counts"
 PUBLISHED = "pairs"
 COUNT_SCHEMA = "kind string, branch_id bigint, a string, b string, n bigint"
-STATE_SCHEMA = "items array<string>"
 DELTA_COLUMNS = ["kind", "branch_id", "a", "b", "n"]
 
 
-def receipt_changes(known: set[str], arrived: set[str], branch_id: int) -> list[tuple]:
-    """Count changes when ``arrived`` items reach a receipt that held ``known``."""
-    new = sorted(arrived - known)
-    if not new:
-        return []
-    rows: list[tuple] = []
-    if not known:
-        rows.append(("basket", branch_id, None, None, 1))
-    rows += [("item", branch_id, x, None, 1) for x in new]
-    for x in new:
-        rows += [("pair", branch_id, min(x, k), max(x, k), 1) for k in known]
-    rows += [("pair", branch_id, new[i], y, 1) for i in range(len(new)) for y in new[i + 1:]]
-    return rows
-
-
-def _receipt_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    branch_id = int(key[0])
-    known = set(state.get[0]) if state.exists else set()
-    arrived: set[str] = set()
-    for pdf in batches:
-        arrived.update(str(x) for x in pdf["item"].dropna())
-    rows = receipt_changes(known, arrived, branch_id)
-    if rows:
-        state.update((sorted(known | arrived),))
-        yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
-
-
 def count_changes_stream(lines: DataFrame) -> DataFrame:
-    """Streaming count changes from a stream of till lines."""
-    members = lines.filter(F.col("item_id").isNotNull()).select(
-        "branch_id", "receipt_id", F.col("item_id").cast("string").alias("item")
+    """Streaming (kind, branch_id, a, b, n = 1) count changes from till lines."""
+    known = lines.filter(F.col("item_id").isNotNull())
+    members = known.select("branch_id", "receipt_id", F.col("item_id").cast("string").alias("item")).dropDuplicates(
+        ["branch_id", "receipt_id", "item"]
+    )
+    other = members.select(
+        F.col("branch_id").alias("o_branch"), F.col("receipt_id").alias("o_receipt"), F.col("item").alias("o_item")
     )
-    return members.groupBy("branch_id", "receipt_id").applyInPandasWithState(
-        _receipt_state,
-        outputStructType=COUNT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    pairs = members.join(
+        other,
+        (F.col("branch_id") == F.col("o_branch"))
+        & (F.col("receipt_id") == F.col("o_receipt"))
+        & (F.col("item") < F.col("o_item")),
+    ).select(F.lit("pair").alias("kind"), "branch_id", F.col("item").alias("a"), F.col("o_item").alias("b"))
+    null = F.lit(None).cast("string")
+    items = members.select(F.lit("item").alias("kind"), "branch_id", F.col("item").alias("a"), null.alias("b"))
+    receipts = (
+        known.select("branch_id", "receipt_id")
+        .dropDuplicates(["branch_id", "receipt_id"])
+        .select(F.lit("basket").alias("kind"), "branch_id", null.alias("a"), null.alias("b"))
     )
+    return pairs.unionByName(items).unionByName(receipts).withColumn("n", F.lit(1).cast("long"))
 
 
 def _snapshot_ids(spark: SparkSession, state_dir: str) -> list[int]:

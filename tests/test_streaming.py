@@ -14,7 +14,6 @@ from branchlens.streaming.receipt_pairs import (
     COUNT_SCHEMA,
     fold_changes,
     published_pairs,
-    receipt_changes,
     run_receipt_pairs_stream,
 )
 from tests.compare import rows_of_spark, same_rows
@@ -47,12 +46,21 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark, data_root):
     assert ok, why
 
 
-def test_late_and_repeated_lines_change_counts_once():
-    first = receipt_changes(set(), {"A"}, 1)
-    assert first == [("basket", 1, None, None, 1), ("item", 1, "A", None, 1)]
-    late = receipt_changes({"A"}, {"B", "A"}, 1)
-    assert late == [("item", 1, "B", None, 1), ("pair", 1, "A", "B", 1)]
-    assert receipt_changes({"A", "B"}, {"A"}, 1) == []
+def test_late_and_repeated_lines_count_once(spark):
+    schema = "branch_id bigint, receipt_id bigint, line_no int, item_id string"
+    work = tempfile.mkdtemp(prefix="run-")
+    first = [(1, 1, 1, "A"), (1, 2, 1, "A"), (1, 2, 2, "B"), (1, 4, 1, None)]
+    # The second file brings a late line of receipt 1, an exact repeat and a new receipt.
+    second = [(1, 1, 2, "B"), (1, 2, 2, "B"), (1, 3, 1, "C"), (1, 3, 2, "C")]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(work, "src", f"part={i}"))
+    state = os.path.join(work, "state")
+    src_schema = spark.createDataFrame([], schema).schema
+    run_receipt_pairs_stream(spark, os.path.join(work, "src", "*"), src_schema, state, os.path.join(work, "ck"),
+                             max_files_per_trigger=1).awaitTermination()
+    got = rows_of_spark(published_pairs(spark, state), COLS)
+    # Baskets {A, B}, {A, B}, {C}: AB in 2 of 3.
+    assert got == [(1, "A", "B", 2 / 3, 1.5)]
 
 
 def test_replayed_fold_is_idempotent(spark):
