@@ -576,6 +576,80 @@ txt AS (
 SELECT * FROM nums UNION ALL SELECT * FROM txt"""
 
 
+_CAT_BODY = f"""
+cat_body AS (
+  SELECT file_name, line_no, list_filter(cells, lambda c, i: i - 1 NOT IN (3, 7, 9)) AS cells
+  FROM (SELECT *, {_strip('cells[1]')} AS c0 FROM category_report)
+  WHERE line_no > 4 AND c0 IS NOT NULL AND c0 <> '' AND NOT regexp_full_match(c0, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{2}}')
+    AND lower(c0) <> 'category' AND NOT starts_with(c0, 'REP')
+)"""
+CATEGORY_REPORT_TO_TIDY_SQL = f"""WITH {_CAT_BODY},
+lab AS (SELECT *, cells[1] AS label, contains(lower(cells[1]), 'quillo') AS is_branch FROM cat_body),
+carried AS (
+  SELECT *, last_value(CASE WHEN is_branch THEN label END IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM lab
+)
+SELECT lower({_strip("regexp_replace(" + _strip('b') + ", '(?i)^quillo" + _WS + "*[-–]?" + _WS + "*', '')")}) AS "Branch",
+  lower({_strip('label')}) AS "Category", cells[2] AS "Qty", cells[3] AS "Total Price", cells[4] AS "Total Cost",
+  cells[5] AS "Total Cost %", cells[6] AS "Total Profit", cells[7] AS "Total Profit %"
+FROM carried WHERE NOT is_branch AND NOT contains(lower(label), 'total')"""
+
+def _context_col(tag: str) -> str:
+    value = _strip("regexp_extract(label, '^[^:]*:\\s*(.*)$', 1)")
+    return (
+        f"last_value(CASE WHEN starts_with(label, '{tag}:') THEN {value} END IGNORE NULLS) "
+        f'OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS "{tag}"'
+    )
+
+
+_CONTEXT_COLS = ", ".join(_context_col(t) for t in ("Branch", "Division", "Group"))
+
+_GROUP_LINES = f"""
+g_body AS (
+  SELECT file_name, line_no, cells, {_strip('cells[1]')} AS label FROM group_report
+  WHERE line_no > 4 AND NOT coalesce({_strip('cells[1]')} IS NULL OR {_strip('cells[1]')} = ''
+    OR contains({_strip('cells[1]')}, 'Page') OR contains({_strip('cells[1]')}, 'REP_')
+    OR regexp_full_match({_strip('cells[1]')}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{2}}')
+    OR {_strip('cells[1]')} = 'Description', false)
+),
+g_lines AS (
+  SELECT *,
+    {_CONTEXT_COLS},
+    {_strict('cells[len(cells) - 1]')} AS "Qty", {_strict('cells[len(cells)]')} AS "Total Amount"
+  FROM g_body
+)"""
+GROUP_REPORT_ITEMS_SQL = f"""WITH {_GROUP_LINES}
+SELECT "Branch", "Division", "Group", label AS "Item", "Qty", "Total Amount" FROM g_lines
+WHERE NOT regexp_matches(label, '^(Branch|Division|Group):') AND NOT contains(lower(label), 'total')
+  AND "Qty" IS NOT NULL AND "Total Amount" IS NOT NULL"""
+GROUP_REPORT_TOTALS_SQL = f"""WITH {_GROUP_LINES}
+SELECT CASE WHEN contains(label, 'Group') THEN 'Group' WHEN contains(label, 'Division') THEN 'Division'
+    WHEN contains(label, 'Branch') THEN 'Branch' END AS "Level",
+  CASE WHEN contains(label, ':') THEN {_strip("string_split(label, ':')[-1]")} END AS "Name",
+  "Branch", "Division", "Group", "Qty", "Total Amount"
+FROM g_lines WHERE starts_with(label, 'Total by') AND "Qty" IS NOT NULL AND "Total Amount" IS NOT NULL"""
+
+_WIDE_MONTHS = [("Jan", 2025, 1), ("Feb", 2025, 2), ("Mar", 2025, 3), ("Apr", 2025, 4), ("May", 2025, 5),
+                ("Jun", 2025, 6), ("Jul", 2025, 7), ("Aug", 2025, 8), ("Sep", 2025, 9), ("Oct", 2025, 10),
+                ("Nov", 2025, 11), ("Dec", 2025, 12), ("Jan", 2026, 1)]
+_WIDE_COLS = ", ".join(
+    f"sum(CASE WHEN month = DATE '{y}-{m:02d}-01' THEN revenue ELSE 0 END) AS \"{a} {y}\"" for a, y, m in _WIDE_MONTHS
+)
+_Y25 = " + ".join(f'"{a} {y}"' for a, y, _ in _WIDE_MONTHS if y == 2025)
+MONTHLY_REPORT_TO_WIDE_SQL = f"""WITH {_MONTHLY_LONG},
+ws AS ({MONTHLY_WINDOW_SUM_SQL.replace("WITH " + _MONTHLY_LONG, "")}),
+w AS (SELECT branch AS "Branch", {_WIDE_COLS} FROM ws GROUP BY branch),
+w2 AS (SELECT *, {_Y25} AS "Total 2025" FROM w),
+w3 AS (SELECT *, "Total 2025" + "Jan 2026" AS "Total" FROM w2),
+allrows AS (
+  SELECT * FROM w3
+  UNION ALL SELECT 'total', {', '.join(f'sum("{a} {y}")' for a, y, _ in _WIDE_MONTHS)}, sum("Total 2025"), sum("Total") FROM w3
+)
+SELECT "Branch", {', '.join(f'round("{a} {y}", 2) AS "{a} {y}"' for a, y, _ in _WIDE_MONTHS)},
+  round("Total 2025", 2) AS "Total 2025", round("Total", 2) AS "Total" FROM allrows"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -625,4 +699,8 @@ def reference_queries() -> dict[str, str]:
         "standardize_features": STANDARDIZE_FEATURES_SQL,
         "conform_columns": CONFORM_COLUMNS_SQL,
         "feature_describe": FEATURE_DESCRIBE_SQL,
+        "category_report_to_tidy": CATEGORY_REPORT_TO_TIDY_SQL,
+        "group_report_items": GROUP_REPORT_ITEMS_SQL,
+        "group_report_totals": GROUP_REPORT_TOTALS_SQL,
+        "monthly_report_to_wide": MONTHLY_REPORT_TO_WIDE_SQL,
     }
