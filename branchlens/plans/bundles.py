@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,5 +97,19 @@ def bundle_suggestions_time_affinity(spark: SparkSession, tables_dir: str, out_d
     return out
 
 
+def _one_branch(df: DataFrame, branch_id: str) -> DataFrame:
+    """Rows whose branch id reads exactly as ``branch_id``. A canonical integer
+    text also becomes an integer predicate that the Parquet scan can use."""
+    cond = F.col("branch_id").cast("string") == F.lit(branch_id)
+    if re.fullmatch(r"-?[1-9][0-9]{0,17}|0", branch_id):
+        cond = (F.col("branch_id") == F.lit(int(branch_id))) & cond
+    return df.filter(cond)
+
+
 def bundles_for_branch(spark: SparkSession, tables_dir: str, branch_id: str = "7") -> DataFrame:
-    return bu.bundles_for_branch(bundle_suggestions(spark, tables_dir), branch_id)
+    """One branch's suggestions. Every bundle step works within a branch, so
+    both inputs are cut to that branch before any work."""
+    out = bu.bundle_suggestions(
+        _one_branch(_sales(spark, tables_dir), branch_id), _one_branch(_lines(spark, tables_dir), branch_id)
+    )
+    return bu.bundles_for_branch(out, branch_id)
