@@ -19,3 +19,28 @@ def receipt_pairs_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     q = run_receipt_pairs_stream(spark, source, schema, f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     return published_pairs(spark, f"{work}/state")
+
+
+def item_sales_current(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream ``item_sales`` reports into the current table, upserting each
+    micro-batch (newest ``reported_at`` per branch, item and month wins), and
+    return the table once every file has arrived."""
+    from branchlens.streaming.item_sales import current_item_sales, upsert_item_sales
+
+    work = work_dir or shared_work_dir(spark, "item_sales_current")
+    schema = read_table(spark, tables_dir, "item_sales").schema
+    source = f"{tables_dir.rstrip('/')}/item_sales.parque[t]"
+    table = f"{work}/table"
+    q = (
+        spark.readStream.schema(schema)
+        .parquet(source)
+        .writeStream.foreachBatch(lambda df, bid: upsert_item_sales(df.sparkSession, df, table))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    current = current_item_sales(spark, table)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return current

@@ -9,7 +9,7 @@ from branchlens.plans import bundles, peer, reports, scorecard, streams
 from branchlens.plans.reference_sql import reference_queries
 from tests.compare import rows_of_spark, same_rows
 
-MODULES = (peer, scorecard, bundles, reports, streams)
+MODULES = (streams, peer, scorecard, bundles, reports)
 TABLES = (
     "monthly_export", "category_export", "product_export", "item_sales", "receipt_lines",
     "monthly_report", "category_report", "item_report", "group_report",
