@@ -10,7 +10,14 @@ def grid(spark, lines, width):
     return spark.createDataFrame(rows, "file_name string, line_no int, cells array<string>")
 
 
-def test_monthly_cross_tab(spark):
+@pytest.fixture(params=[None, 3], ids=["one-block", "small-blocks"])
+def blocks(request, monkeypatch):
+    if request.param:
+        monkeypatch.setattr(rp, "BLOCK_LINES", request.param)
+    return request.param
+
+
+def test_monthly_cross_tab(spark, blocks):
     # A made-up monthly export in the printed layout.
     lines = [
         ["Quillo"],
@@ -32,7 +39,7 @@ def test_monthly_cross_tab(spark):
     assert {r["branch"] for r in sums} == {"north", "harbour"}
 
 
-def test_category_report(spark):
+def test_category_report(spark, blocks):
     # A made-up category report with a page break inside a branch.
     lines = [
         ["Quillo"], ["Category report"], ["05-Feb-26", None, None, None, None, None, None, "Page 1 of", None, "2"],
@@ -53,7 +60,7 @@ def test_category_report(spark):
     assert all(len(r["cells"]) == 7 for r in body)
 
 
-def test_item_hierarchy_resets_and_group_context(spark):
+def test_item_hierarchy_resets_and_group_context(spark, blocks):
     # A made-up item report: an item before any label, then branch > department > division.
     lines = [
         ["Quillo"], ["Profit by item"], ["05-Feb-26"],
