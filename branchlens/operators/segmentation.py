@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 PEER_FEATURES = ("margin", "growth", "volatility", "food_share", "avg_revenue")
 SCORECARD_FEATURES = ("overall_margin", "growth_rate", "volatility", "beverage_share", "top5_profit_share")
 
-# Above this many points the exact silhouette (all pairs) is replaced by the
-# silhouette of a hash-chosen sample of this many points.
-EXACT_SILHOUETTE_LIMIT = 20000
-
-
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Nulls become the column median of non-null values (0 if none)."""
     row = df.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in cols]).first()
@@ -277,9 +272,8 @@ def select_k(
     """k-means for each feasible k (k < n), keeping the highest mean silhouette;
     a tie keeps the smaller k. Returns (key, cluster) rows, k and the scores.
 
-    All (k, start) runs share one batched fit. Above
-    ``EXACT_SILHOUETTE_LIMIT`` points the silhouette of a hash-chosen sample
-    decides.
+    All (k, start) runs share one batched fit, and the exact silhouettes of
+    all candidate k share one pass over the point pairs.
     """
     n = points.count()
     feasible = [k for k in sorted(ks) if k < n]
@@ -301,8 +295,6 @@ def select_k(
         .cache()
     )
     scored_pts = labels.join(points.select(key, *cols), key)
-    if n > EXACT_SILHOUETTE_LIMIT:
-        scored_pts = hash_sample(scored_pts, key, EXACT_SILHOUETTE_LIMIT, total=n)
     means = (
         silhouettes(scored_pts, key, cols, [f"k{k}" for k in cand])
         .groupBy("labeling")

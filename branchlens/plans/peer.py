@@ -88,12 +88,9 @@ def _silhouette_table(per_point: DataFrame) -> DataFrame:
 
 
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-branch silhouette of the chosen peer groups and their mean. Above
-    ``EXACT_SILHOUETTE_LIMIT`` branches all pairs are too many, and the
-    branches of a hash-chosen sample are scored among themselves."""
+    """Per-branch silhouette of the chosen peer groups and their mean (exact,
+    over all branch pairs)."""
     _, z, _ = assign_peer_groups(branch_features(spark, tables_dir))
-    if z.count() > seg.EXACT_SILHOUETTE_LIMIT:
-        return _silhouette_table(seg.silhouette_sampled(z, "branch_id", FEATURES, seg.EXACT_SILHOUETTE_LIMIT))
     return _silhouette_table(seg.silhouette(z, "branch_id", FEATURES))
 
 

@@ -60,11 +60,17 @@ def resolve(columns: Sequence[str], table: str) -> dict[str, str | None]:
 
 def require_columns(columns: Sequence[str], table: str, needed: Iterable[str]) -> dict[str, str]:
     """Resolve ``needed`` canonicals or fail naming the missing ones."""
-    found = {c: find_column(columns, aliases_for(table, c)) for c in needed}
-    missing = [c for c, src in found.items() if src is None]
+    found: dict[str, str] = {}
+    missing = []
+    for c in needed:
+        src = find_column(columns, aliases_for(table, c))
+        if src is None:
+            missing.append(c)
+        else:
+            found[c] = src
     if missing:
         raise ValueError(f"{table}: missing required columns {missing}")
-    return found  # type: ignore[return-value]
+    return found
 
 
 def conform_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
