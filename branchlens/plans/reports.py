@@ -57,6 +57,19 @@ def item_report_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def item_report_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.item_report_levels(read_table(spark, tables_dir, "item_report")).select(
+        "L1", "L2", "L3", "L4", "Item", "values"
+    )
+
+
+def load_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-by-group subtotals with scorecard branch keys and display names."""
+    from branchlens.sources import load_group_totals as load
+
+    return load(rp.group_report_totals(read_table(spark, tables_dir, "group_report")))
+
+
 def group_report_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.group_report_items(read_table(spark, tables_dir, "group_report"))
 

@@ -90,6 +90,19 @@ def load_product_profitability(df: DataFrame) -> DataFrame:
     return _load_facts(df, "product_export", "item")
 
 
+def load_group_totals(df: DataFrame | None) -> DataFrame | None:
+    """Optional subtotal table with scorecard branch keys; ``None`` stays
+    ``None`` and a table without a branch column gives no rows."""
+    if df is None:
+        return None
+    src = find_column(df.columns, aliases_for("monthly_export", "branch"))
+    if src is None:
+        return df.limit(0).withColumn("branch_key", F.lit(None).cast("string")).withColumn(
+            "branch", F.lit(None).cast("string")
+        )
+    return _keyed(df.withColumnRenamed(src, "branch_raw"), "branch_raw")
+
+
 def month_of_column(name: str) -> tuple[int, int] | None:
     """(year, month) for column names like ``jan_2025`` or ``Jan 2025``."""
     m = re.fullmatch(r"([A-Za-z]{3})[_\s]+(\d{4})", name.strip())

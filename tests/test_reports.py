@@ -75,3 +75,25 @@ def test_item_hierarchy_resets_and_group_context(spark, blocks):
     assert h["Stray"] == (None, None, None)
     assert h["Latte"] == ("Quillo - North", "Take Away", "HOT DRINKS")
     assert h["Muffin"] == ("Quillo South", None, None)
+
+
+def test_item_report_levels(spark, blocks):
+    # A made-up generic item report: three fixed levels, then changing fourth levels.
+    lines = [
+        ["Quillo"], ["Profit by item"], ["05-Feb-26"],
+        ["Item", "Qty", "Total Price"],
+        ["Quillo North"], ["TAKE AWAY"], ["HOT DRINKS"],
+        ["Latte", "10", "40"],
+        ["Page 2 of 3"],
+        ["Item", "Qty", "Total Price"],
+        ["BAKERY"],
+        ["Muffin", "5", "15"],
+        ["COLD DRINKS"],
+        ["Iced Tea", "2", "6"],
+    ]
+    got = {r["Item"]: (r["L1"], r["L2"], r["L3"], r["L4"]) for r in rp.item_report_levels(grid(spark, lines, 3)).collect()}
+    assert got == {
+        "Latte": ("Quillo North", "TAKE AWAY", "HOT DRINKS", None),
+        "Muffin": ("Quillo North", "TAKE AWAY", "HOT DRINKS", "BAKERY"),
+        "Iced Tea": ("Quillo North", "TAKE AWAY", "HOT DRINKS", "COLD DRINKS"),
+    }
