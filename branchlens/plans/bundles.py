@@ -72,12 +72,12 @@ def bundle_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored, _ = _scored(spark, tables_dir)
-    return bu.best_anchor(scored)
+    return bu.best_anchor(scored).select("branch_id", "slow_id", "anchor_id", "score", "support", "lift")
 
 
 def bundle_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, rollup = _scored(spark, tables_dir)
-    return bu.bundle_pricing(bu.best_anchor(scored), rollup).select(
+    scored, _ = _scored(spark, tables_dir)
+    return bu.bundle_pricing(bu.best_anchor(scored)).select(
         "branch_id", "slow_id", "anchor_id", "full_price", "full_cost", "discount", "bundle_price",
         "expected_profit", "loss_maker",
     )
