@@ -650,6 +650,54 @@ SELECT "Branch", {', '.join(f'round("{a} {y}", 2) AS "{a} {y}"' for a, y, _ in _
   round("Total 2025", 2) AS "Total 2025", round("Total", 2) AS "Total" FROM allrows"""
 
 
+LOAD_GROUP_TOTALS_SQL = f"""WITH {_GROUP_LINES},
+totals AS (
+  SELECT CASE WHEN contains(label, 'Group') THEN 'Group' WHEN contains(label, 'Division') THEN 'Division'
+      WHEN contains(label, 'Branch') THEN 'Branch' END AS "Level",
+    CASE WHEN contains(label, ':') THEN {_strip("string_split(label, ':')[-1]")} END AS "Name",
+    "Branch" AS branch_raw, "Division", "Group", "Qty", "Total Amount"
+  FROM g_lines WHERE starts_with(label, 'Total by') AND "Qty" IS NOT NULL AND "Total Amount" IS NOT NULL
+)
+SELECT *, {_sc_key('branch_raw')} AS branch_key, {_strip("'Quillo ' || " + _title(_sc_key('branch_raw')))} AS branch
+FROM totals WHERE {_sc_valid(_sc_key('branch_raw'))}"""
+
+ITEM_REPORT_LEVELS_SQL = f"""
+WITH hdr AS (SELECT file_name, cells AS header FROM item_report WHERE line_no = 4),
+body AS (
+  SELECT r.file_name, r.line_no, r.cells, h.header FROM item_report r JOIN hdr h USING (file_name)
+  WHERE r.line_no > 4 AND NOT coalesce(
+    contains(r.cells[1], 'Page') OR regexp_matches(r.cells[1], '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{2}}')
+    OR contains(r.cells[1], 'REP_') OR contains(r.cells[1], 'Copyright')
+    OR {_strip('r.cells[1]')} = {_strip('h.header[1]')}, false)
+),
+cells AS (SELECT file_name, header, unnest(range(1, len(cells) + 1)) AS pos, unnest(cells) AS cell FROM body),
+numcols AS (
+  SELECT file_name, pos FROM cells WHERE pos > 1 GROUP BY file_name, pos
+  HAVING count(cell) > 0 AND count({_strict('cell')}) > 0
+),
+lines AS (
+  SELECT b.file_name, b.line_no, {_strip('b.cells[1]')} AS label,
+    count({_strict('b.cells[n.pos]')}) = 0 AS is_label
+  FROM body b LEFT JOIN numcols n ON n.file_name = b.file_name
+  GROUP BY b.file_name, b.line_no, b.cells
+),
+kept AS (SELECT * FROM lines WHERE label IS NOT NULL AND label <> ''),
+counted AS (
+  SELECT *, sum(is_label::INT) OVER (PARTITION BY file_name ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM kept
+),
+lev AS (
+  SELECT *,
+    {', '.join(
+        "last_value(CASE WHEN is_label AND " + cond + " THEN label END IGNORE NULLS) OVER (PARTITION BY file_name "
+        "ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS " + name
+        for name, cond in (("L1", "n = 1"), ("L2", "n = 2"), ("L3", "n = 3"), ("L4", "n >= 4")))}
+  FROM counted
+)
+SELECT "L1", "L2", "L3", "L4", label AS "Item" FROM lev WHERE NOT is_label"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -703,4 +751,6 @@ def reference_queries() -> dict[str, str]:
         "group_report_items": GROUP_REPORT_ITEMS_SQL,
         "group_report_totals": GROUP_REPORT_TOTALS_SQL,
         "monthly_report_to_wide": MONTHLY_REPORT_TO_WIDE_SQL,
+        "load_group_totals": LOAD_GROUP_TOTALS_SQL,
+        "item_report_levels": ITEM_REPORT_LEVELS_SQL,
     }
