@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchlens.functions import clip, display_name, scorecard_key, sdiv
+from branchlens.functions import clip, display_name, scorecard_key
 from branchlens.operators.mix import category_mix, product_rollup, top5_profit_share
 from branchlens.operators.monthly import (
     branch_period_drop,

@@ -1,6 +1,5 @@
 """Key and number cleaning on the edge cases of printed exports."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from branchlens.functions import (

@@ -1,6 +1,5 @@
 """Laws of the jobs whose exact output depends on a fit or an estimate."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

@@ -4,7 +4,6 @@ replays; item-sales upserts are order- and batch-independent."""
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from branchlens.operators import baskets as bk

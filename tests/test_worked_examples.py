@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from branchlens.operators import baskets as bk
 from branchlens.operators import bundles as bu
