@@ -128,13 +128,13 @@ def kmeans_runs(
         for row in means:
             new[row["run"]][row["cl"]] = [float(row[f"m{j}"]) for j in range(dim)]
         for r in range(r_count):
-            if active[r] and new[r] == centers[r]:
+            if active[r] and _same_centers(new[r], centers[r]):
                 active[r] = False
         centers = new
     near = _nearest(F.col("v"), F.col("cs"))
     final = rep.join(_centers_table(spark, centers), "run").select(
         "pid", "run", near["i"].alias("cluster"), near["d"].alias("d")
-    )
+    ).cache()
     stats = final.groupBy("run", "cluster").agg(F.count("*").alias("n"), F.sum("d").alias("cost")).collect()
     info = [{"k": ks[r], "seed": seeds[r], "cost": 0.0, "sizes": [0] * ks[r], "valid": valid[r]} for r in range(r_count)]
     for row in stats:
@@ -143,10 +143,18 @@ def kmeans_runs(
         i["sizes"][row["cluster"]] = int(row["n"])
     for i in info:
         i["valid"] = i["valid"] and min(i["sizes"]) > 0
+    # The final assignment is kept (the statistics above computed it); the
+    # replicated points are released.
+    rep.unpersist()
     assignments = final.select(F.col("pid").alias(key), "run", F.col("cluster").cast("int").alias("cluster"))
     return assignments, info
 
 
+def _same_centers(a: list[list[float]], b: list[list[float]], rel: float = 1e-12) -> bool:
+    """Centroids equal up to floating-point noise from summation order."""
+    return all(abs(x - y) <= rel * (1.0 + abs(y)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
+
+
 def _best_runs(info: list[dict]) -> dict[int, int]:
     """Per k, the index of the valid run with the lowest cost (ties: first)."""
     best: dict[int, int] = {}
