@@ -698,6 +698,49 @@ lev AS (
 SELECT "L1", "L2", "L3", "L4", label AS "Item" FROM lev WHERE NOT is_label"""
 
 
+def _carry(expr: str, name: str) -> str:
+    return (f"last_value({expr} IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no "
+            f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {name}")
+
+
+ITEM_REPORT_HIERARCHY_SQL = f"""
+WITH hdr AS (SELECT file_name, cells AS header FROM item_report WHERE line_no = 4),
+body AS (
+  SELECT r.file_name, r.line_no, r.cells FROM item_report r JOIN hdr h USING (file_name)
+  WHERE r.line_no > 4 AND NOT coalesce(
+    contains(r.cells[1], 'Page') OR contains(r.cells[1], 'REP_') OR contains(r.cells[1], 'Copyright')
+    OR regexp_full_match({_strip('r.cells[1]')}, '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{2}}')
+    OR {_strip('r.cells[1]')} = {_strip('h.header[1]')}, false)
+),
+cells AS (SELECT file_name, unnest(range(1, len(cells) + 1)) AS pos, unnest(cells) AS cell FROM body),
+numcols AS (
+  SELECT file_name, pos FROM cells WHERE pos > 1 GROUP BY file_name, pos
+  HAVING count(cell) > 0 AND count({_strict('cell')}) > 0
+),
+lines AS (
+  SELECT b.file_name, b.line_no, {_strip('b.cells[1]')} AS label,
+    count({_strict('b.cells[n.pos]')}) = 0 AS is_label
+  FROM body b LEFT JOIN numcols n ON n.file_name = b.file_name
+  GROUP BY b.file_name, b.line_no, b.cells
+),
+kinds AS (
+  SELECT *, upper({_collapse("replace(label, '-', ' ')")}) AS dept,
+    is_label AND starts_with(lower(label), 'quillo') AS is_branch
+  FROM lines WHERE label IS NOT NULL AND label <> ''
+),
+marks AS (
+  SELECT *, is_label AND NOT is_branch AND dept IN ('TOTERS', 'TAKE AWAY', 'DINE IN', 'DELIVERY') AS is_dept FROM kinds
+),
+carried AS (
+  SELECT *,
+    {_carry("CASE WHEN is_branch THEN {'v': label} END", "br")},
+    {_carry("CASE WHEN is_branch THEN {'v': NULL::VARCHAR} WHEN is_dept THEN {'v': " + _title("lower(dept)") + "} END", "dp")},
+    {_carry("CASE WHEN is_branch OR is_dept THEN {'v': NULL::VARCHAR} WHEN is_label THEN {'v': label} END", "dv")}
+  FROM marks
+)
+SELECT br.v AS "Branch", dp.v AS "Department", dv.v AS "Division", label AS "Item" FROM carried WHERE NOT is_label"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -753,4 +796,5 @@ def reference_queries() -> dict[str, str]:
         "monthly_report_to_wide": MONTHLY_REPORT_TO_WIDE_SQL,
         "load_group_totals": LOAD_GROUP_TOTALS_SQL,
         "item_report_levels": ITEM_REPORT_LEVELS_SQL,
+        "item_report_hierarchy": ITEM_REPORT_HIERARCHY_SQL,
     }
