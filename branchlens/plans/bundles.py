@@ -26,36 +26,44 @@ def _rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_sales_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current item sales: the latest restatement per branch, item and month."""
     return bu.item_sales_current(_sales(spark, tables_dir))
 
 
 def item_unit_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every item-sales row with unit price, unit cost, unit profit and unit margin (undefined as 0)."""
     return bu.item_unit_economics(_sales(spark, tables_dir))
 
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each receipt's basket: sorted distinct item ids per branch and receipt."""
     return bk.basket_table(_lines(spark, tables_dir))
 
 
 def pair_support_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support and lift of every item pair bought together at a branch."""
     return bk.pair_support_lift(_lines(spark, tables_dir))
 
 
 def item_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Co-movement of every item pair's monthly units within a branch, the affinity used without receipts."""
     return bk.comovement(bk.item_month_units(bu.item_sales_current(_sales(spark, tables_dir))))
 
 
 def slow_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items at or below their branch's 30th percentile of units."""
     return bu.slow_sellers(_rollup(spark, tables_dir)).select("branch_id", "item_id", "units", "threshold")
 
 
 def anchor_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's top-30 anchors: strong sellers (70th percentile of units) with unit margin of at least 10%."""
     return bu.anchor_items(_rollup(spark, tables_dir)).select(
         "branch_id", "item_id", "units", "unit_margin", "strength", F.col("rank").cast("int").alias("rank")
     )
 
 
 def bundle_thresholds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 30th and 70th unit percentiles per branch, for branches too large for exact ones."""
     return bu.bundle_thresholds_approx(_rollup(spark, tables_dir))
 
 
@@ -66,16 +74,19 @@ def _scored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def bundle_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every slow seller with every other anchor of its branch, with basket support, lift and score."""
     scored, _ = _scored(spark, tables_dir)
     return scored.select("branch_id", "slow_id", "anchor_id", "support", "lift", "score")
 
 
 def best_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-scoring anchor for each slow seller."""
     scored, _ = _scored(spark, tables_dir)
     return bu.best_anchor(scored).select("branch_id", "slow_id", "anchor_id", "score", "support", "lift")
 
 
 def bundle_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each slow seller's best bundle priced under the target margin and discount cap; profitable ones only."""
     scored, _ = _scored(spark, tables_dir)
     return bu.bundle_pricing(bu.best_anchor(scored)).select(
         "branch_id", "slow_id", "anchor_id", "full_price", "full_cost", "discount", "bundle_price",
@@ -84,6 +95,7 @@ def bundle_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bundle_suggestions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Up to ten profitable bundles per branch from item sales and till receipts."""
     out = bu.bundle_suggestions(_sales(spark, tables_dir), _lines(spark, tables_dir))
     if out_dir:
         write_table_csv(out, os.path.join(out_dir, "bundle_suggestions"))
@@ -91,6 +103,7 @@ def bundle_suggestions(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def bundle_suggestions_time_affinity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bundle suggestions when no receipts exist, with monthly co-movement as the affinity."""
     out = bu.bundle_suggestions(_sales(spark, tables_dir), None)
     if out_dir:
         write_table_csv(out, os.path.join(out_dir, "bundle_suggestions"))

@@ -24,18 +24,22 @@ def _exports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def monthly_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long branch-month revenue from the wide monthly export under the peer key; zero months kept."""
     return mo.monthly_unpivot(read_table(spark, tables_dir, "monthly_export"))
 
 
 def branch_profit_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's profit over cost plus profit, used to allocate monthly profit."""
     return mo.branch_profit_ratio(read_table(spark, tables_dir, "category_export"))
 
 
 def category_share_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's exact food and beverages revenue shares."""
     return mo.category_share_pivot(read_table(spark, tables_dir, "category_export"))
 
 
 def branch_monthly_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The branch x month panel with profit and food / beverage revenue allocated by category ratios."""
     panel = mo.branch_monthly_panel(*_exports(spark, tables_dir))
     if out_dir:
         write_table_csv(panel, os.path.join(out_dir, "branch_monthly_panel"))
@@ -43,6 +47,7 @@ def branch_monthly_panel(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def branch_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Peer features per branch from the allocated panel."""
     feats = mo.branch_features(mo.branch_monthly_panel(*_exports(spark, tables_dir)))
     if out_dir:
         write_table_csv(feats, os.path.join(out_dir, "branch_features"))
@@ -50,10 +55,12 @@ def branch_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many branches the panel holds and the fewest and most months per branch."""
     return mo.panel_coverage(mo.branch_monthly_panel(*_exports(spark, tables_dir)))
 
 
 def feature_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """count, mean, spread and quartiles of every peer feature, and distinct / mode of the branch id."""
     return pe.feature_describe(branch_features(spark, tables_dir))
 
 
@@ -78,6 +85,7 @@ def _clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peer clusters with k among 3, 4 and 5 chosen by mean silhouette."""
     feats, _, k = assign_peer_groups(branch_features(spark, tables_dir))
     return feats.select("branch_id", "cluster", F.lit(k).cast("int").alias("k"))
 
@@ -102,35 +110,42 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, sample_size: int =
 
 
 def cluster_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin, growth, volatility and average revenue rescaled to 0-1 within each peer cluster."""
     return pe.cluster_minmax(_clustered(spark, tables_dir)).select(
         "branch_id", "cluster", "margin_scaled", "growth_scaled", "volatility_scaled", "avg_revenue_scaled"
     )
 
 
 def health_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """0-1 health of each branch relative to its peer cluster."""
     return pe.health_relative(_clustered(spark, tables_dir)).select("branch_id", "cluster", "health_score")
 
 
 def cluster_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each peer cluster's healthiest branch and its margin."""
     return pe.cluster_benchmark(pe.health_relative(_clustered(spark, tables_dir)))
 
 
 def opportunity_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit each branch would add at its cluster benchmark's margin, floored at zero."""
     return pe.opportunity_gap(pe.health_relative(_clustered(spark, tables_dir))).select(
         "branch_id", "cluster", "cluster_benchmark", "benchmark_margin", "potential_profit", "opportunity_gap"
     )
 
 
 def top_opportunities(spark: SparkSession, tables_dir: str, k: int | None = 5) -> DataFrame:
+    """Branches ranked by opportunity gap; the top k (all when k is None)."""
     gaps = pe.opportunity_gap(pe.health_relative(_clustered(spark, tables_dir)))
     return pe.top_opportunities(gaps, k)
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and mean clustering features of each peer cluster."""
     return pe.cluster_profile(_clustered(spark, tables_dir))
 
 
 def cluster_health_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean health and box-plot figures per peer cluster."""
     return pe.cluster_health_distribution(pe.health_relative(_clustered(spark, tables_dir)))
 
 

@@ -20,44 +20,53 @@ WINDOW_END = dt.date(2026, 1, 1)
 
 
 def report_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names declared on the header line of every category, item and group report file."""
     parts = [rp.report_headers(read_table(spark, tables_dir, n)) for n in REPORTS]
     return reduce(DataFrame.unionByName, parts)
 
 
 def category_report_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category report data lines without preamble, headers, page, date and footer lines or spacer cells."""
     return rp.category_report_body(read_table(spark, tables_dir, "category_report"))
 
 
 def item_report_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of each item report file hold numbers."""
     return rp.item_report_numeric_columns(read_table(spark, tables_dir, "item_report"))
 
 
 def monthly_report_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One value row per branch cell, year and month of the stacked monthly report."""
     return rp.monthly_report_long(read_table(spark, tables_dir, "monthly_report")).select(
         "branch", "year", "month", "value"
     )
 
 
 def monthly_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report revenue per cleaned branch and month inside the reporting window."""
     long = rp.monthly_report_long(read_table(spark, tables_dir, "monthly_report"))
     return rp.monthly_window_sum(long, WINDOW_START, WINDOW_END)
 
 
 def monthly_report_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide monthly table (month columns, totals, total row) cleaned from the printed report."""
     return rp.monthly_report_to_wide(monthly_window_sum(spark, tables_dir), WINDOW_START, WINDOW_END)
 
 
 def category_report_to_tidy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per branch and category from the printed category report."""
     return rp.category_report_to_tidy(read_table(spark, tables_dir, "category_report"))
 
 
 def item_report_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item report lines flattened into branch, department, division and item."""
     return rp.item_report_hierarchy(read_table(spark, tables_dir, "item_report")).select(
         "Branch", "Department", "Division", "Item", "values"
     )
 
 
 def item_report_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item report lines flattened into four generic levels and item."""
     return rp.item_report_levels(read_table(spark, tables_dir, "item_report")).select(
         "L1", "L2", "L3", "L4", "Item", "values"
     )
@@ -71,10 +80,12 @@ def load_group_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_report_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-by-group item lines with their branch, division and group."""
     return rp.group_report_items(read_table(spark, tables_dir, "group_report"))
 
 
 def group_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales-by-group subtotal lines with their level and name."""
     return rp.group_report_totals(read_table(spark, tables_dir, "group_report"))
 
 

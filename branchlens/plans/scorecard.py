@@ -41,18 +41,22 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source column chosen for each canonical column of each export."""
     return conform.conform_columns(spark, {n: _t(spark, tables_dir, n) for n in EXPORTS})
 
 
 def load_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide monthly export with scorecard keys and months parsed leniently."""
     return loaders.load_monthly_sales(_t(spark, tables_dir, "monthly_export"))
 
 
 def load_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category export in canonical columns, revenue as cost plus profit."""
     return loaders.load_category_summary(_t(spark, tables_dir, "category_export"))
 
 
 def load_product_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product export in canonical columns, revenue as cost plus profit."""
     return loaders.load_product_profitability(_t(spark, tables_dir, "product_export"))
 
 
@@ -68,12 +72,14 @@ def _raw_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scorecard key and display name of every raw branch label in the exports."""
     raw = _raw_branches(spark, tables_dir)
     k = scorecard_key(F.col("raw"))
     return raw.select("raw", k.alias("branch_key"), display_name(k).alias("branch"))
 
 
 def branch_filter_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each raw branch label names a branch under the peer and the scorecard rules."""
     raw = _raw_branches(spark, tables_dir)
     return raw.select(
         "raw",
@@ -93,14 +99,17 @@ def _measure_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measures_clean_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every printed measure text with its lenient number."""
     return _measure_texts(spark, tables_dir).select("raw", lenient_number(F.col("raw")).alias("value"))
 
 
 def measures_clean_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every printed measure text with its strict number (null when not a plain number)."""
     return _measure_texts(spark, tables_dir).select("raw", strict_number(F.col("raw")).alias("value"))
 
 
 def keyword_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beverage, food and modifier tags of every category and item text."""
     cat = _t(spark, tables_dir, "category_export")
     prod = _t(spark, tables_dir, "product_export")
     c = conform.require_columns(cat.columns, "category_export", ("category",))["category"]
@@ -125,38 +134,47 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's non-zero monthly revenue points under the scorecard key."""
     return mo.branch_monthly_series(_points(spark, tables_dir))
 
 
 def branch_trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scorecard trend features: mean, total, clipped growth and clipped volatility."""
     return mo.branch_trend_features(_points(spark, tables_dir))
 
 
 def branch_period_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's April-to-June 2025 revenue drop."""
     return mo.branch_period_drop(load_monthly_sales(spark, tables_dir))
 
 
 def category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's category revenue and profit totals, beverage and food parts, shares and margin."""
     return mx.category_mix(load_category_summary(spark, tables_dir))
 
 
 def product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, revenue, profit and margin per branch and item."""
     return mx.product_rollup(load_product_profitability(spark, tables_dir))
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's product profit, revenue, distinct items and modifier share."""
     return mx.product_summary(load_product_profitability(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's ten most profitable items."""
     return mx.top_products(product_rollup(spark, tables_dir))
 
 
 def top5_profit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each branch's item profit earned by its five most profitable items."""
     return mx.top5_profit_share(product_rollup(spark, tables_dir))
 
 
 def dataset_from(monthly: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
+    """The scorecard feature table from the three tidy exports given as DataFrames."""
     return sc.branch_dataset(
         loaders.load_monthly_sales(monthly),
         loaders.load_category_summary(categories),
@@ -165,14 +183,17 @@ def dataset_from(monthly: DataFrame, categories: DataFrame, products: DataFrame)
 
 
 def branch_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scorecard's one-row-per-branch feature table."""
     return dataset_from(*[_t(spark, tables_dir, n) for n in EXPORTS])
 
 
 def health_absolute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """0-100 health of each branch against fixed thresholds."""
     return sc.health_absolute(branch_dataset(spark, tables_dir)).select("branch_key", "health_score")
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five structural features with nulls filled by column medians."""
     return seg.impute_median(branch_dataset(spark, tables_dir).select("branch_key", *FEATURES), FEATURES)
 
 
@@ -182,15 +203,18 @@ def _zscores(dataset: DataFrame) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population z-scores of the five structural features."""
     return _zscores(branch_dataset(spark, tables_dir))
 
 
 def kmeans_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-means clusters of the structural z-scores."""
     z = _zscores(branch_dataset(spark, tables_dir).cache()).cache()
     return seg.kmeans_fixed(z, "branch_key", FEATURES, 3, starts=SCORECARD_STARTS)
 
 
 def pca_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's scores on the first two principal components of the structural z-scores."""
     z = _zscores(branch_dataset(spark, tables_dir).cache()).cache()
     return seg.pca_2d(z, "branch_key", FEATURES)
 
@@ -211,20 +235,24 @@ def score_dataset(dataset: DataFrame, k: int = 3, starts: int = SCORECARD_STARTS
 
 
 def scored_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full scored scorecard table (features, health, cluster, PCA, gap, display name)."""
     return score_dataset(branch_dataset(spark, tables_dir))
 
 
 def gap_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each branch's signed profit gap against its scorecard cluster's benchmark margin."""
     return scored_branches(spark, tables_dir).select(
         "branch_key", "cluster", "benchmark_branch", "benchmark_margin", "gap_profit"
     )
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, mean features and benchmark branch of each scorecard cluster."""
     return sc.cluster_summary(scored_branches(spark, tables_dir))
 
 
 def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row portfolio overview."""
     return sc.portfolio_kpis(scored_branches(spark, tables_dir))
 
 
@@ -232,14 +260,17 @@ def branch_search_sort(
     spark: SparkSession, tables_dir: str, term: str = "park", sort_col: str = "health_score",
     descending: bool = True,
 ) -> DataFrame:
+    """Branches whose name contains a term, ordered by a chosen column."""
     return sc.branch_search_sort(scored_branches(spark, tables_dir), term, sort_col, descending)
 
 
 def branch_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen-column published branch listing."""
     return sc.branch_listing(scored_branches(spark, tables_dir))
 
 
 def branch_detail(spark: SparkSession, tables_dir: str, name: str = "Quillo - Airport Concourse") -> DataFrame:
+    """One branch's drill-down: scores, monthly revenue with profit, top products."""
     scored = scored_branches(spark, tables_dir)
     return sc.branch_detail(scored, _points(spark, tables_dir), top_products(spark, tables_dir), name)
 
