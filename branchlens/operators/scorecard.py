@@ -5,10 +5,11 @@ branch, and the published views built on the scored table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions import clip, display_name, scorecard_key
+from branchlens.operators.ranking import global_rank
 from branchlens.operators.mix import category_mix, product_rollup, top5_profit_share
 from branchlens.operators.monthly import (
     branch_period_drop,
@@ -158,12 +159,8 @@ def branch_search_sort(
     """Branches whose display name contains ``term`` (any case), ordered by
     ``sort_col`` then name, ranked from 1."""
     kept = scored if not term else scored.filter(F.lower("branch").contains(term.lower()))
-    primary = F.col(sort_col).desc() if descending else F.col(sort_col).asc()
-    # The dashboard table holds one row per matching branch.
-    w = Window.orderBy(primary, F.col("branch").asc())
-    return kept.select(
-        F.row_number().over(w).cast("int").alias("rank"), "branch", "health_score", "cluster", "gap_profit"
-    )
+    ranked = global_rank(kept, sort_col, descending, [F.col("branch").asc()])
+    return ranked.select("rank", "branch", "health_score", "cluster", "gap_profit")
 
 
 def branch_detail(

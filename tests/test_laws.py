@@ -113,3 +113,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
 def test_plans_stay_in_the_jvm(spark, sf01, job):
     plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_global_rank_matches_a_full_sort(spark):
+    from branchlens.operators.ranking import global_rank
+
+    rows = [(f"b{i:03d}", float(i % 7) if i % 11 else None) for i in range(120)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    for desc in (True, False):
+        got = {r["k"]: r["rank"] for r in global_rank(df, "v", desc, [F.col("k").asc()], ranges=5).collect()}
+        key = (lambda t: (t[1] is None, -(t[1] or 0), t[0])) if desc else (lambda t: (t[1] is None, t[1] or 0, t[0]))
+        expected = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=key))}
+        assert got == expected
