@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.sources.storage import checkpoint_base
+
+# Rows per partition of the per-run copies of the points in k-means.
+ROWS_PER_PARTITION = 50_000
+
 PEER_FEATURES = ("margin", "growth", "volatility", "food_share", "avg_revenue")
 SCORECARD_FEATURES = ("overall_margin", "growth_rate", "volatility", "beverage_share", "top5_profit_share")
 
@@ -83,12 +88,19 @@ def kmeans_runs(
     r_count = len(runs)
     ks = [k for k, _ in runs]
     seeds = [s for _, s in runs]
+    n = points.count()
     base = points.select(F.col(key).alias("pid"), F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
-    rep = base.select(
+    # Every iteration scans the replicated points, so their partitions are
+    # sized by rows (about ROWS_PER_PARTITION each) rather than inherited.
+    parts = max(1, min(base.rdd.getNumPartitions(), -(-n * r_count // ROWS_PER_PARTITION)))
+    rep = base.coalesce(parts).select(
         "pid", "v", F.explode(F.sequence(F.lit(0), F.lit(r_count - 1))).alias("run")
-    ).withColumn(
-        "seed", F.element_at(F.array(*[F.lit(s) for s in seeds]), F.col("run") + 1)
-    ).cache()
+    ).withColumn("seed", F.element_at(F.array(*[F.lit(s) for s in seeds]), F.col("run") + 1))
+    # Written to the shared checkpoint folder: every iteration then plans
+    # against a plain scan instead of the points' whole lineage, and the
+    # copies survive the loss of an executor.
+    checkpoint_base(points.sparkSession)
+    rep = rep.checkpoint(eager=True)
     dim = len(cols)
     # Seeding: each run starts from k distinct points chosen by a seeded hash
     # (a Forgy start); one pass serves every run. The per-run ranking keeps
@@ -143,9 +155,7 @@ def kmeans_runs(
         i["sizes"][row["cluster"]] = int(row["n"])
     for i in info:
         i["valid"] = i["valid"] and min(i["sizes"]) > 0
-    # The final assignment is kept (the statistics above computed it); the
-    # replicated points are released.
-    rep.unpersist()
+    # The final assignment is kept (the statistics above computed it).
     assignments = final.select(F.col("pid").alias(key), "run", F.col("cluster").cast("int").alias("cluster"))
     return assignments, info
 

@@ -14,6 +14,7 @@ from branchlens.operators import monthly as mo
 from branchlens.operators import peer as pe
 from branchlens.operators import segmentation as seg
 from branchlens.sources import read_table, write_table_csv
+from branchlens.sources.storage import persist_small
 
 FEATURES = seg.PEER_FEATURES
 PEER_STARTS = 10
@@ -70,11 +71,12 @@ def feature_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_peer_groups(features: DataFrame, starts: int = PEER_STARTS) -> tuple[DataFrame, DataFrame, int]:
     """(features with ``cluster``, z-scored points with ``cluster``, chosen k).
 
-    The features are persisted before clustering, since every k-means start
-    and every silhouette reads them.
+    The features are persisted before clustering (a checkpoint in the shared
+    folder: one row per branch), since every fitting step reads them and
+    should not re-plan their lineage.
     """
-    feats = features.cache()
-    z = seg.standardize(feats.select("branch_id", *FEATURES), FEATURES).cache()
+    feats = persist_small(features)
+    z = seg.standardize(feats.select("branch_id", *FEATURES), FEATURES)
     clusters, k, _ = seg.select_k(z, "branch_id", FEATURES, (3, 4, 5), starts=starts)
     clusters = clusters.cache()
     return feats.join(clusters, "branch_id"), z.join(clusters, "branch_id"), k

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.sources import read_table
 from branchlens.streaming.receipt_pairs import published_pairs, run_receipt_pairs_stream
-from branchlens.streaming.storage import shared_work_dir
+from branchlens.sources.storage import shared_work_dir
 
 
 def receipt_pairs_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

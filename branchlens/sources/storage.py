@@ -1,4 +1,5 @@
-"""Small helpers for job-owned state folders on the cluster file system."""
+"""Shared storage helpers: the session checkpoint folder, job-owned state
+folders, listing, and persisting small tables by checkpoint."""
 
 from __future__ import annotations
 
@@ -25,8 +26,9 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the session's checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, made the context's checkpoint
+    directory so that ``DataFrame.checkpoint`` writes there.
 
     The folder comes from ``spark.checkpoint.dir`` (or the context's
     checkpoint directory). Only a local-mode session with neither set gets a
@@ -34,12 +36,29 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     live on storage every executor and a restarted driver can reach.
     """
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming state")
+            raise ValueError("set spark.checkpoint.dir to a shared folder")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="branchlens-")
-        sc.setCheckpointDir(base)
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def shared_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the session's checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_base(spark)
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def persist_small(df):
+    """Persist a small table that many later jobs read (one row per branch,
+    say) by writing it to the shared checkpoint folder: later plans start
+    from a plain scan, and the data survives the loss of an executor."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)

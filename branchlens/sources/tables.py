@@ -18,7 +18,7 @@ def read_table_csv(
     Without ``schema`` every column is text. A missing required file fails;
     a missing optional one gives an empty table of ``schema``.
     """
-    from branchlens.streaming.storage import path_exists
+    from branchlens.sources.storage import path_exists
 
     if not path_exists(spark, path):
         if required:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.operators.bundles import item_sales_current
-from branchlens.streaming.storage import list_dir_names
+from branchlens.sources.storage import list_dir_names
 
 
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:

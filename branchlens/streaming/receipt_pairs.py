@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from branchlens.streaming.storage import list_dir_names
+from branchlens.sources.storage import list_dir_names
 
 COUNTS = "counts"
 PUBLISHED = "pairs"
