@@ -29,6 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchlens.sources.storage import list_dir_names
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNTS = "counts"
 PUBLISHED = "pairs"
 COUNT_SCHEMA = "kind string, branch_id bigint, a string, b string, n bigint"
@@ -115,6 +117,11 @@ def run_receipt_pairs_stream(
     otherwise it keeps running on new files. The published pair table is at
     ``<state_dir>/pairs``.
     """
+    # The state grows with every receipt ever seen, so it belongs in RocksDB
+    # (off the JVM heap, spilled to local disk and checkpointed) unless the
+    # session already chose a state store.
+    if spark.conf.get(STATE_STORE_CONF, None) is None:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
