@@ -14,7 +14,7 @@ from branchlens.operators import monthly as mo
 from branchlens.operators import peer as pe
 from branchlens.operators import segmentation as seg
 from branchlens.sources import read_table, write_table_csv
-from branchlens.sources.storage import persist_small
+from branchlens.sources.storage import persist_shared
 
 FEATURES = seg.PEER_FEATURES
 PEER_STARTS = 10
@@ -75,7 +75,7 @@ def assign_peer_groups(features: DataFrame, starts: int = PEER_STARTS) -> tuple[
     folder: one row per branch), since every fitting step reads them and
     should not re-plan their lineage.
     """
-    feats = persist_small(features)
+    feats = persist_shared(features)
     z = seg.standardize(feats.select("branch_id", *FEATURES), FEATURES)
     clusters, k, _ = seg.select_k(z, "branch_id", FEATURES, (3, 4, 5), starts=starts)
     clusters = clusters.cache()

@@ -26,7 +26,7 @@ from branchlens.operators import monthly as mo
 from branchlens.operators import scorecard as sc
 from branchlens.operators import segmentation as seg
 from branchlens.sources import conform, loaders, read_table, write_table_csv
-from branchlens.sources.storage import persist_small
+from branchlens.sources.storage import persist_shared
 
 FEATURES = seg.SCORECARD_FEATURES
 EXPORTS = ("monthly_export", "category_export", "product_export")
@@ -210,13 +210,13 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-means clusters of the structural z-scores."""
-    z = _zscores(persist_small(branch_dataset(spark, tables_dir))).cache()
+    z = _zscores(persist_shared(branch_dataset(spark, tables_dir))).cache()
     return seg.kmeans_fixed(z, "branch_key", FEATURES, 3, starts=SCORECARD_STARTS)
 
 
 def pca_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each branch's scores on the first two principal components of the structural z-scores."""
-    z = _zscores(persist_small(branch_dataset(spark, tables_dir))).cache()
+    z = _zscores(persist_shared(branch_dataset(spark, tables_dir))).cache()
     return seg.pca_2d(z, "branch_key", FEATURES)
 
 
@@ -227,7 +227,7 @@ def score_dataset(dataset: DataFrame, k: int = 3, starts: int = SCORECARD_STARTS
     """Dataset > median fill > z-scores > k-means and PCA > absolute health >
     benchmark > signed gap, with display names. The dataset (one row per
     branch) is persisted before the fits, since every fitting step reads it."""
-    ds = persist_small(dataset)
+    ds = persist_shared(dataset)
     z = _zscores(ds).cache()
     clusters = seg.kmeans_fixed(z, "branch_key", FEATURES, k, starts=starts)
     pca = seg.pca_2d(z, "branch_key", FEATURES)

@@ -1,5 +1,5 @@
 """Shared storage helpers: the session checkpoint folder, job-owned state
-folders, listing, and persisting small tables by checkpoint."""
+folders, listing, and persisting shared tables by checkpoint."""
 
 from __future__ import annotations
 
@@ -56,9 +56,9 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
-def persist_small(df):
-    """Persist a small table that many later jobs read (one row per branch,
-    say) by writing it to the shared checkpoint folder: later plans start
-    from a plain scan, and the data survives the loss of an executor."""
+def persist_shared(df):
+    """Persist a table that many later steps read by writing it to the shared
+    checkpoint folder: later plans start from a plain scan instead of its
+    lineage, and the data survives the loss of an executor."""
     checkpoint_base(df.sparkSession)
     return df.checkpoint(eager=True)
