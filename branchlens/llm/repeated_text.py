@@ -82,6 +82,17 @@ def possible_starts(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray,
     return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
 
 
+def anchors(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each start the smallest hash of a sample-sized string among its first
+    ``PERIOD`` positions: equal strings have equal anchors, and neighbours mostly
+    share theirs, so that runs of them can travel as one text."""
+    low, width = hashes, 1
+    while width * 2 <= PERIOD:
+        low = np.minimum(low, np.append(low[width:], np.repeat(low[-1:], width)))
+        width *= 2
+    return np.minimum(low[starts], low[np.minimum(starts + PERIOD - width, len(low) - 1)])
+
+
 def by_bucket(buckets: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket with the columns' values as bytes, in their order."""
     order = np.argsort(bucket, kind="stable")
@@ -173,27 +184,44 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
             nodes, docs = batch["node"].to_numpy(), batch["doc_id"].to_numpy()
             own = np.unique(nodes, return_index=True)[1]
             own = own[np.lexsort((nodes[own], docs[own]))]
-            row, start, key = [], [], []
+            found = []
             for rows, data, offsets in texts_of(batch["text"], own):
                 known = np.concatenate([np.frombuffer(s, np.uint32) for r in rows for s in batch["samples"][int(r)].as_py()])
                 short, full = string_hashes(data, [span - PERIOD + 1, span])
-                text, at = cover_samples(data, offsets, span)
+                _, at = cover_samples(data, offsets, span)
                 starts = possible_starts(data, offsets, at[np.isin((short[at] >> U(32)).astype(np.uint32), known)], span)
-                text = np.searchsorted(offsets, starts, side="right") - 1
-                row.append(rows[text])
-                start.append((starts - offsets[text]).astype(np.uint32))
-                key.append(full[starts])
-            if row:
-                row, start, key = map(np.concatenate, (row, start, key))
-                first = np.zeros(len(key), dtype=bool)
-                first[np.unique(key, return_index=True)[1]] = True
-                late = by_node(nodes[row[~first]], start[~first], "start")
-                none = pa.nulls(len(late), pa.binary())
-                minus = pa.array(np.full(len(late), -1, np.int32))
-                yield pa.RecordBatch.from_arrays([minus, late["node"], none, none, late["start"], none], names=PARTS)
-                row, start, key = row[first], start[first], key[first]
-                out = by_bucket(buckets, (key % U(buckets)).astype(np.int32), {"nodes": nodes[row], "docs": docs[row], "start": start, "key": key})
-                yield pa.RecordBatch.from_arrays([out["bucket"], pa.nulls(len(out), pa.int64()), *(out[n] for n in PARTS[2:])], names=PARTS)
+                if len(starts):
+                    found.append((rows, data, offsets, starts, anchors(starts, short), full[starts]))
+            keys = np.concatenate([f[-1] for f in found] or [np.zeros(0, U)])
+            first = np.zeros(len(keys), dtype=bool)
+            first[np.unique(keys, return_index=True)[1]] = True
+            late, done = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))], 0
+            for rows, data, offsets, starts, anchor, _ in found:
+                new = first[done : done + len(starts)]
+                done += len(starts)
+                text = np.searchsorted(offsets, starts[~new], side="right") - 1
+                late.append((nodes[rows[text]], (starts[~new] - offsets[text]).astype(np.uint32)))
+                starts, anchor = starts[new], anchor[new]
+                turn = np.ones(len(starts), dtype=bool)
+                turn[1:] = (np.diff(starts) != 1) | (anchor[1:] != anchor[:-1])
+                begin, anchor, length = starts[turn], anchor[turn], np.diff(np.append(np.flatnonzero(turn), len(starts)))
+                text = np.searchsorted(offsets, begin, side="right") - 1
+                order = np.argsort(anchor % U(buckets), kind="stable")
+                begin, length, bucket, text = begin[order], length[order] + span - 1, (anchor[order] % U(buckets)).astype(np.int32), text[order]
+                cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                ends = np.concatenate(([0], np.cumsum(length)))
+                strings = data[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
+                packed = {
+                    "nodes": nodes[rows[text]], "docs": docs[rows[text]], "start": (begin - offsets[text]).astype(np.uint32), "length": length.astype(np.uint16),
+                }
+                columns = [pa.array([x[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in packed.values()]
+                texts = pa.array([strings[ends[i] : ends[j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), pa.nulls(len(texts), pa.int64()), *columns, texts], names=PARTS)
+            done = by_node(np.concatenate([n for n, _ in late]), np.concatenate([x for _, x in late]), "start")
+            none = pa.nulls(len(done), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(done), -1, np.int32)), done["node"], none, none, done["start"], none, none], names=PARTS
+            )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
@@ -204,7 +232,12 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array([r["node"] for r in part]), pa.array([r["start"] for r in part], pa.binary())], names=["node", "starts"])
                 continue
             read = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-            node, doc, start, key = read("nodes", np.int64), read("docs", np.int64), read("start", np.uint32), read("key", U)
+            length, data = read("length", np.uint16).astype(np.int64), read("texts", np.uint8)
+            run = np.repeat(np.arange(len(length)), length - span + 1)
+            within = np.arange(len(run)) - np.repeat(np.cumsum(length - span + 1) - (length - span + 1), length - span + 1)
+            key = string_hashes(data, [span])[0][(np.cumsum(length) - length)[run] + within]
+            node, doc = read("nodes", np.int64)[run], read("docs", np.int64)[run]
+            start = read("start", np.uint32)[run] + within.astype(np.uint32)
             order = np.argsort(key, kind="stable")
             same = key[order][1:] == key[order][:-1]
             again = np.zeros(len(key), dtype=bool)
@@ -217,12 +250,12 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
             late.append((node[later], start[later]))
         yield by_node(np.concatenate([n for n, _ in late]), np.concatenate([s for _, s in late]), "starts")
 
-    blocks = texts.mapInArrow(spread, "bucket int, node long, nodes binary, docs binary, start binary, key binary")
+    blocks = texts.mapInArrow(spread, "bucket int, node long, nodes binary, docs binary, start binary, length binary, texts binary")
     salted = F.when(F.col("bucket") < 0, F.pmod("node", F.lit(buckets))).otherwise(F.col("bucket"))
     return blocks.repartition(buckets, salted).mapInArrow(meet, "node long, starts binary")
 
 
-PARTS = ["bucket", "node", "nodes", "docs", "start", "key"]
+PARTS = ["bucket", "node", "nodes", "docs", "start", "length", "texts"]
 
 
 def cut_texts(texts: DataFrame, span: int, keep_text: bool) -> DataFrame:
