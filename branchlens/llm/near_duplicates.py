@@ -28,6 +28,7 @@ from branchlens.llm.textarrays import SPACED_WORD, Words, mix, pieces, shingle_s
 WORDS = 5
 COMMON = 0.001  # share of all documents from which a shingle counts as common
 PART_SIGNATURES = 1 << 20
+SKETCH = ", ".join(f"s{i} long" for i in range(8))
 U = np.uint64
 
 
@@ -96,6 +97,13 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles + U(7)).sum() + U(len(shingles))], dtype=U)).view(np.int64)[0])
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Eight 64-bit words of parities: the sketches of two sets differ in no more
+    bits than the sets differ in shingles."""
+    odd = np.bincount((shingles >> U(64 - 9)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def text_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     """(first row, shingle sets) of the texts, piece by piece."""
     for begin, _, data, offsets in pieces(texts):
@@ -109,6 +117,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_id": batch["doc_id"].slice(begin, len(sets)), "text_hash": batch["text_hash"].slice(begin, len(sets)),
                 "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
                 "node": np.array([fingerprint(s) for s in sets], dtype=np.int64),
+                **{f"s{i}": column for i, column in enumerate(np.array([parity_sketch(s) for s in sets]).T.copy())},
             })
 
 
@@ -229,34 +238,47 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     least = -(2**63)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    known = settle(rows.mapInArrow(_describe, "doc_id long, text_hash long, n_shingles long, node long"), "sets")
+    known = settle(rows.mapInArrow(_describe, f"doc_id long, text_hash long, n_shingles long, node long, {SKETCH}"), "sets")
     total = known.agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles")).first()
     parts = max(256, (total["shingles"] or 0) // PART_SIGNATURES)
-    groups = settle(shared_segments(rows, common_shingles(rows, total["docs"]), parts), "groups")
+    groups = shared_segments(rows, common_shingles(rows, total["docs"]), parts)
+    members = settle(groups.select(F.xxhash64("nodes").alias("group"), F.explode("nodes").alias("node")), "members")
 
     # One text for every set that shares a signature with another.
-    wanted = groups.select(F.explode("nodes").alias("node")).distinct()
+    wanted = members.select("node").distinct()
     earliest = F.min(F.struct("doc_id", "text_hash")).alias("one")
     first = known.filter("n_shingles > 0").groupBy("node").agg(earliest).join(wanted, "node").select("node", "one.*")
     texts = settle(rows.join(first, ["doc_id", "text_hash"]).select("node", "text"), "texts").dropDuplicates(["node"])
 
-    # First each set against one other of its groups; this joins most copies.
-    member = groups.select(F.col("nodes")[0].alias("a"), F.explode(F.slice("nodes", 2, F.size("nodes") - 1)).alias("b"))
-    tried = settle(member.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "tried")
+    # First each set against the most connected one of its groups: the text that
+    # copies were made from shares more with each of them than they do in pairs.
+    degree = members.groupBy("node").agg(F.count("*").alias("degree"))
+    centre = members.join(degree, "node").groupBy("group").agg(F.max(F.struct("degree", "node")).alias("top"))
+    near = members.join(centre, "group").filter(F.col("top.node") != F.col("node"))
+    tried = near.groupBy("node").agg(F.max("top").alias("top"))
+    tried = settle(tried.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct(), "tried")
     links = settle(verified(tried, texts), "links")
     roots = connected(links)
-    # Then all untried pairs of a group that links do not join yet.
-    placed = groups.select("nodes", F.explode("nodes").alias("node")).join(roots, "node", "left")
-    entry = F.struct(F.coalesce("root", "node").alias("root"), "node")
-    split = placed.groupBy("nodes").agg(F.collect_list(entry).alias("all"), F.min(entry["root"]).alias("x"), F.max(entry["root"]).alias("y"))
-    one = split.filter("x != y").select("all", F.explode("all").alias("one"))
-    others = one.select("one", F.explode(F.filter("all", lambda o: (o["node"] > F.col("one.node")) & (o["root"] != F.col("one.root")))).alias("other"))
-    rest = others.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+
+    # Then all other pairs of a group that links do not join yet, unless sizes or
+    # sketches rule them out.
+    facts = known.groupBy("node").agg(F.first("n_shingles").alias("n"), *(F.first(f"s{i}").alias(f"s{i}") for i in range(8)))
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("group").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y").select("group")
+    open_ = settle(placed.join(mixed, "group").join(facts, "node"), "open")
+    x, y = open_.alias("x"), open_.alias("y")
+    apart = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(8)), F.lit(0))
+    possible = (
+        (F.col("x.group") == F.col("y.group")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+        & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")) & (7 * apart <= F.col("x.n") + F.col("y.n"))
+    )
+    rest = x.join(y, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    rest = settle(rest.join(tried, ["a", "b"], "left_anti"), "rest")
     more = settle(verified(rest, texts), "more")
     if not more.isEmpty():
         roots = connected(links.union(more))
 
-    home = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    home = known.select("doc_id", "text_hash", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = home.filter("n_shingles > 0").groupBy("root").agg(earliest)
     alone = F.struct("doc_id", "text_hash")
     found = home.join(smallest, "root", "left").withColumn("one", F.when(F.col("n_shingles") > 0, F.col("one")).otherwise(alone))
