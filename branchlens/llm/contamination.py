@@ -34,7 +34,8 @@ class Items:
 
     def __init__(self, ids: list, texts: pa.Array, window: int):
         self.ids, self.window = ids, window
-        ((_, _, data, offsets),) = pieces(texts, limit=1 << 60)
+        none = (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
+        _, _, data, offsets = next(pieces(texts, limit=1 << 60), none)
         words = Words(data, offsets, ALNUM_WORD)
         self.words = words.hashes
         first, n = words.bounds[:-1], np.diff(words.bounds)
