@@ -69,7 +69,6 @@ def kmeans_runs(
     key: str,
     cols: Sequence[str],
     runs: Sequence[tuple[int, int]],
-    max_iter: int = 100,
 ) -> tuple[DataFrame, list[dict]]:
     """Lloyd's k-means for many (k, seed) runs at once.
 
@@ -123,11 +122,11 @@ def kmeans_runs(
         if len(cs) == ks[r] and len({tuple(c) for c in cs}) == ks[r]:
             centers[r] = cs
             valid[r] = True
-    # Lloyd iterations.
+    # Lloyd iterations until every run's centroids settle. A run that comes back
+    # to earlier centroids only moves between equally good partitions.
     active = [valid[r] for r in range(r_count)]
-    for _ in range(max_iter):
-        if not any(active):
-            break
+    seen: list[set] = [set() for _ in range(r_count)]
+    while any(active):
         assigned = rep.join(_centers_table(spark, centers), "run").select(
             "run", "v", _nearest(F.col("v"), F.col("cs"))["i"].alias("cl")
         )
@@ -140,8 +139,10 @@ def kmeans_runs(
         for row in means:
             new[row["run"]][row["cl"]] = [float(row[f"m{j}"]) for j in range(dim)]
         for r in range(r_count):
-            if active[r] and _same_centers(new[r], centers[r]):
+            state = tuple(x for c in new[r] for x in c)
+            if active[r] and (state in seen[r] or _same_centers(new[r], centers[r])):
                 active[r] = False
+            seen[r].add(state)
         centers = new
     near = _nearest(F.col("v"), F.col("cs"))
     final = rep.join(_centers_table(spark, centers), "run").select(
@@ -184,10 +185,32 @@ def kmeans_fit(
     assignments, info = kmeans_runs(points, key, cols, [(k, seed + i) for i in range(starts)])
     best = _best_runs(info)
     if k not in best:
-        raise ValueError(f"k-means found no partition with {k} non-empty clusters")
+        return _split_equal_points(points, key, cols, k)
     return assignments.filter(F.col("run") == best[k]).select(key, "cluster")
 
 
+def _split_equal_points(points: DataFrame, key: str, cols: Sequence[str], k: int) -> DataFrame:
+    """k non-empty clusters of points with fewer than k distinct positions.
+
+    Each position is a cluster; the points with the smallest keys that are not
+    the first of their position make up the missing clusters, one each.
+    """
+    places = points.groupBy(*cols).agg(F.min(key).alias("first")).orderBy("first").limit(k).collect()
+    if len(places) == k:
+        raise ValueError(f"k-means found no partition with {k} non-empty clusters")
+    firsts = [p["first"] for p in places]
+    moved = [r[key] for r in points.filter(~F.col(key).isin(firsts)).orderBy(key).limit(k - len(places)).collect()]
+    cluster = F.lit(0)
+    for i, p in enumerate(places):
+        here = F.lit(True)
+        for c in cols:
+            here = here & F.col(c).eqNullSafe(F.lit(p[c]))
+        cluster = F.when(here, i).otherwise(cluster)
+    for i, m in enumerate(moved):
+        cluster = F.when(F.col(key) == m, len(places) + i).otherwise(cluster)
+    return points.select(key, cluster.cast("int").alias("cluster"))
+
+
 def kmeans_fixed(points: DataFrame, key: str, cols: Sequence[str], k: int = 3, starts: int = 20,
                  seed: int = 42) -> DataFrame:
     """k = min(k, n) clusters; one point or none gives cluster 0."""

@@ -8,7 +8,6 @@ when ``total_cost`` comes first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +34,25 @@ TABLE_CANONICALS: dict[str, tuple[str, ...]] = {
 REQUIRED = frozenset({"branch", "category", "item", "total_cost", "total_profit"})
 
 
-def normalize_name(name: str) -> str:
-    return re.sub(r"[^a-z0-9]+", "", str(name).lower())
+def _key(name: str) -> str:
+    return "".join(ch for ch in name.lower() if ch.isascii() and ch.isalnum())
+
+
+class Header:
+    """A table's columns by their comparison key, each at its first position."""
+
+    def __init__(self, columns: Sequence[str]):
+        self.columns = columns
+        self.first = {_key(c): i for i, c in reversed(list(enumerate(columns)))}
+
+    def find(self, aliases: Iterable[str]) -> str | None:
+        """The leftmost column that any alias names."""
+        places = self.first.keys() & set(map(_key, aliases))
+        return self.columns[min(self.first[p] for p in places)] if places else None
 
 
 def find_column(columns: Sequence[str], aliases: Iterable[str]) -> str | None:
-    """First column, in table order, whose normalised name matches an alias."""
-    wanted = {normalize_name(a) for a in aliases}
-    for c in columns:
-        if normalize_name(c) in wanted:
-            return c
-    return None
+    return Header(columns).find(aliases)
 
 
 def aliases_for(table: str, canonical: str) -> tuple[str, ...]:
@@ -55,20 +62,15 @@ def aliases_for(table: str, canonical: str) -> tuple[str, ...]:
 
 
 def resolve(columns: Sequence[str], table: str) -> dict[str, str | None]:
-    return {c: find_column(columns, aliases_for(table, c)) for c in TABLE_CANONICALS[table]}
+    header = Header(columns)
+    return {c: header.find(aliases_for(table, c)) for c in TABLE_CANONICALS[table]}
 
 
 def require_columns(columns: Sequence[str], table: str, needed: Iterable[str]) -> dict[str, str]:
     """Resolve ``needed`` canonicals or fail naming the missing ones."""
-    found: dict[str, str] = {}
-    missing = []
-    for c in needed:
-        src = find_column(columns, aliases_for(table, c))
-        if src is None:
-            missing.append(c)
-        else:
-            found[c] = src
-    if missing:
+    header = Header(columns)
+    found = {c: header.find(aliases_for(table, c)) for c in needed}
+    if missing := [c for c, source in found.items() if source is None]:
         raise ValueError(f"{table}: missing required columns {missing}")
     return found
 

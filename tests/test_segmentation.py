@@ -104,3 +104,11 @@ def test_sampled_silhouette_equals_exact_when_sample_covers_all(spark):
     exact = seg.mean_silhouette(seg.silhouette(clustered, "id", COLS))
     sampled = seg.mean_silhouette(seg.silhouette_sampled(clustered, "id", COLS, sample_size=1000))
     assert sampled == pytest.approx(exact)
+
+
+def test_fewer_positions_than_clusters(spark):
+    rows = [("a", 0.0, 1.0), ("b", 0.0, 1.0), ("c", 5.0, 5.0), ("d", 5.0, 5.0)]
+    points = spark.createDataFrame(rows, "name string, x double, y double")
+    found = {r["name"]: r["cluster"] for r in seg.kmeans_fixed(points, "name", ["x", "y"], k=3).collect()}
+    assert set(found.values()) == {0, 1, 2}
+    assert found["a"] != found["c"] and found["c"] == found["d"]
