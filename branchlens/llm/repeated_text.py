@@ -172,6 +172,17 @@ def repeated_samples(texts: DataFrame, buckets: int, span: int) -> DataFrame:
     return blocks.repartition(buckets, "bucket").mapInArrow(meet, "node long, samples binary")
 
 
+def strings_of(row: dict, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(node, document, start, hash) of every string in a row of text runs."""
+    length, data = np.frombuffer(row["length"], np.uint16).astype(np.int64), np.frombuffer(row["texts"], np.uint8)
+    each = length - span + 1
+    run = np.repeat(np.arange(len(length)), each)
+    within = np.arange(len(run)) - np.repeat(np.cumsum(each) - each, each)
+    key = string_hashes(data, [span])[0][(np.cumsum(length) - length)[run] + within]
+    node, doc = np.frombuffer(row["nodes"], np.int64)[run], np.frombuffer(row["docs"], np.int64)[run]
+    return node, doc, np.frombuffer(row["start"], np.uint32)[run] + within.astype(np.uint32), key
+
+
 def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
     """(node, starts): where each text has a string that starts earlier as well.
 
@@ -231,13 +242,7 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
                     part = rows[i : i + 10_000]
                     yield pa.RecordBatch.from_arrays([pa.array([r["node"] for r in part]), pa.array([r["start"] for r in part], pa.binary())], names=["node", "starts"])
                 continue
-            read = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-            length, data = read("length", np.uint16).astype(np.int64), read("texts", np.uint8)
-            run = np.repeat(np.arange(len(length)), length - span + 1)
-            within = np.arange(len(run)) - np.repeat(np.cumsum(length - span + 1) - (length - span + 1), length - span + 1)
-            key = string_hashes(data, [span])[0][(np.cumsum(length) - length)[run] + within]
-            node, doc = read("nodes", np.int64)[run], read("docs", np.int64)[run]
-            start = read("start", np.uint32)[run] + within.astype(np.uint32)
+            node, doc, start, key = map(np.concatenate, zip(*(strings_of(row, span) for row in rows)))
             order = np.argsort(key, kind="stable")
             same = key[order][1:] == key[order][:-1]
             again = np.zeros(len(key), dtype=bool)
