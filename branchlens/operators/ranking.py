@@ -1,10 +1,8 @@
 """Global ranking without ordering every row in one task.
 
-Rows are cut into ranges of the primary sort value, using approximate
-quantiles of that value as range bounds (a handful of numbers on the
-driver). Each range's size gives the rank offset of its first row, and a
-window within each range gives the rest. Equal primary values always fall in
-the same range, so ties are ordered by the remaining sort columns.
+Rows are dealt to tasks by ranges of all sort columns, so rows that share one
+value are split by the tie-breakers, and each task sorts its own range. A row's
+rank is its place in its task after the rows of all earlier tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.sources.storage import persist_shared
+
+# monotonically_increasing_id holds the task above this bit, the row below it.
+ROW_BITS = 33
+
 
 def global_rank(
     df: DataFrame,
@@ -22,31 +25,19 @@ def global_rank(
     ranges: int | None = None,
 ) -> DataFrame:
     """Adds ``name``: the 1-based position of each row ordered by ``value``
-    (descending or ascending, nulls last) and then ``tie_breakers``."""
-    spark = df.sparkSession
-    ranges = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = []
-    if probs:
-        q = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("q")).first()["q"]
-        bounds = sorted({float(b) for b in (q or []) if b is not None})
-    v = F.col(value).cast("double")
-    # Range index in ascending value order; nulls go last.
-    idx = F.lit(0)
-    for b in bounds:
-        idx = idx + F.when(v > F.lit(b), 1).otherwise(0)
-    top = len(bounds)
-    order_idx = (F.lit(top) - idx) if descending else idx
-    bucket = F.when(v.isNull(), F.lit(top + 1)).otherwise(order_idx)
-    d = df.withColumn("__range", bucket)
-    sizes = d.groupBy("__range").agg(F.count("*").alias("__n"))
-    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range: at most ranges + 2 rows are ordered here.
-    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    (descending or ascending, nulls last) and then ``tie_breakers``.
+
+    Without ``ranges`` Spark sizes the tasks by the data.
+    """
     primary = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    inside = Window.partitionBy("__range").orderBy(primary, *tie_breakers)
-    return (
-        d.join(offsets, "__range")
-        .withColumn(name, (F.col("__off") + F.row_number().over(inside)).cast("int"))
-        .drop("__range", "__off")
-    )
+    order = [primary, *tie_breakers]
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order)
+    # Written once: the places must not change between counting and ranking.
+    placed = persist_shared(dealt.withColumn("__at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__task", F.shiftright("__at", ROW_BITS))
+    before = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task is ordered here.
+    sizes = placed.groupBy("__task").agg(F.count("*").alias("__n"))
+    offsets = sizes.select("__task", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    row = F.col("__at").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return placed.join(offsets, "__task").withColumn(name, (F.col("__off") + row + 1).cast("int")).drop("__at", "__task", "__off")
