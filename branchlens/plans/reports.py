@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchlens.functions import scorecard_key
 from branchlens.operators import monthly as mo
 from branchlens.operators import reports as rp
 from branchlens.sources import read_table, write_table_csv
@@ -103,8 +104,14 @@ def cleaned_exports(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(wide monthly, tidy category, product) tables cleaned from the printed
-    reports, all as text like the tidy exports."""
-    wide = _as_text(monthly_report_to_wide(spark, tables_dir))
+    reports, all as text like the tidy exports.
+
+    Months are summed by the scorecard's branch key, which takes a brand and any
+    dash off a label, so that a branch printed in two ways is one row.
+    """
+    long = rp.monthly_report_long(read_table(spark, tables_dir, "monthly_report"))
+    sums = rp.monthly_window_sum(long, WINDOW_START, WINDOW_END, scorecard_key)
+    wide = _as_text(rp.monthly_report_to_wide(sums, WINDOW_START, WINDOW_END))
     cats = category_report_to_tidy(spark, tables_dir)
     prods = rp.item_report_to_product_export(read_table(spark, tables_dir, "item_report"))
     if out_dir:

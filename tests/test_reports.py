@@ -97,3 +97,24 @@ def test_item_report_levels(spark, blocks):
         "Muffin": ("Quillo North", "TAKE AWAY", "HOT DRINKS", "BAKERY"),
         "Iced Tea": ("Quillo North", "TAKE AWAY", "HOT DRINKS", "COLD DRINKS"),
     }
+
+
+def test_subtotals_are_not_products(spark):
+    # A made-up item report.
+    lines = [
+        ["Quillo"], ["Items"], ["x"], ["Description", "Qty", "Total Price"],
+        ["Quillo - North"], ["TAKE AWAY"], ["HOT DRINKS"],
+        ["Latte", "2", "8.00"], ["Total HOT DRINKS", "2", "8.00"], ["Totally Nuts Bar", "1", "3.00"],
+    ]
+    report = grid(spark, lines, 3)
+    assert [r["item"] for r in rp.item_report_to_product_export(report).orderBy("item").collect()] == ["Latte", "Totally Nuts Bar"]
+    assert rp.item_report_hierarchy(report).count() == 3
+    assert rp.item_report_levels(report, subtotals=rp.SUBTOTAL).count() == 2
+
+
+def test_scorecard_from_reports_has_one_row_a_branch(spark, sf01):
+    from branchlens.plans.scorecard import branch_scorecard_from_reports
+
+    rows = branch_scorecard_from_reports(spark, sf01).collect()
+    names = [r["branch_key"].strip("-\u2013 ") for r in rows]
+    assert len(names) == len(set(names)) and all(n == r["branch_key"] for n, r in zip(names, rows))
