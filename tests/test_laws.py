@@ -125,3 +125,21 @@ def test_global_rank_matches_a_full_sort(spark):
         key = (lambda t: (t[1] is None, -(t[1] or 0), t[0])) if desc else (lambda t: (t[1] is None, t[1] or 0, t[0]))
         expected = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=key))}
         assert got == expected
+
+
+def test_global_rank_splits_a_value_that_most_rows_share(spark):
+    from branchlens.operators.ranking import global_rank
+
+    df = spark.range(5000).select(F.col("id").alias("k"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).cast("double").alias("v"))
+    ranked = global_rank(df, "v", True, [F.col("k").asc()], ranges=8)
+    expected = sorted(((r["k"], r["v"]) for r in df.collect()), key=lambda r: (-r[1], r[0]))
+    assert [r["k"] for r in ranked.orderBy("rank").collect()] == [k for k, _ in expected]
+
+
+def test_comovement_of_large_close_values(spark):
+    from branchlens.operators.baskets import comovement
+
+    rows = [(1, i, m, u) for i, units in {"a": (1e6, 1e6, 1e6 + 1), "b": (1.0, 2.0, 3.0), "c": (0.1, 0.1, 0.1)}.items() for m, u in enumerate(units)]
+    got = {(r["a"], r["b"]): r["comovement"] for r in comovement(spark.createDataFrame(rows, "branch_id long, item_id string, month int, units double")).collect()}
+    assert got[("a", "b")] == pytest.approx(0.933013, abs=1e-6)
+    assert got[("a", "c")] == got[("b", "c")] == 0.0
