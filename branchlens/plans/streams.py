@@ -34,7 +34,7 @@ def item_sales_current(spark: SparkSession, tables_dir: str, work_dir: str | Non
     q = (
         spark.readStream.schema(schema)
         .parquet(source)
-        .writeStream.foreachBatch(lambda df, bid: upsert_item_sales(df.sparkSession, df, table))
+        .writeStream.foreachBatch(lambda df, bid: upsert_item_sales(df.sparkSession, df, table, bid))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -1,37 +1,54 @@
 """Upserting item-sales batches into a current table keyed by branch, item
 and month.
 
-The table is a series of snapshots ``version=<n>``; an upsert reads the
-newest snapshot, merges the batch keeping the row with the latest
-``reported_at`` per key, and writes the next snapshot. Because the merge
-keeps the latest report per key, applying the same rows again, in any order
-or split into any batches, gives the same table, and re-running a batch
-changes nothing.
+Each batch writes ``batch=<id>/part=<month>`` for the months it touches: their
+newest rows so far merged with its own, keeping the latest ``reported_at`` per
+key. A month's current rows are in the newest finished batch that holds it. A
+batch counts once its ``_SUCCESS`` file is there, so readers never see half of
+one; a batch run again after a failure starts from the batches before it and
+overwrites its own folder. The same rows in any order, split into any batches,
+give the same table. Parts that later batches replace are left in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchlens.operators.bundles import item_sales_current
 from branchlens.sources.storage import list_dir_names
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    names = list_dir_names(spark, table_dir)
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+def _newest_parts(spark: SparkSession, table_dir: str, before: int | None = None) -> tuple[dict[str, str], int]:
+    """(folder of each month's current rows, id of the next batch)."""
+    ids = sorted(int(n.split("=", 1)[1]) for n in list_dir_names(spark, table_dir) if n.startswith("batch="))
+    newest: dict[str, str] = {}
+    last = -1
+    for i in ids:
+        names = list_dir_names(spark, f"{table_dir}/batch={i}")
+        if "_SUCCESS" in names and (before is None or i < before):
+            newest |= {n: f"{table_dir}/batch={i}/{n}" for n in names if n.startswith("part=")}
+            last = i
+    return newest, last + 1
 
 
 def current_item_sales(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    v = _versions(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/version={v[-1]}") if v else None
-
-
-def upsert_item_sales(spark: SparkSession, batch: DataFrame, table_dir: str) -> int:
-    """Merge ``batch`` into the table at ``table_dir``; returns the new version."""
-    v = _versions(spark, table_dir)
-    cols = batch.columns
-    merged = batch if not v else spark.read.parquet(f"{table_dir}/version={v[-1]}").select(*cols).unionByName(batch)
-    nxt = (v[-1] + 1) if v else 0
-    item_sales_current(merged).select(*cols).write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
-    return nxt
+    """The current table, or None while it has no rows."""
+    newest, _ = _newest_parts(spark, table_dir)
+    return spark.read.parquet(*newest.values()) if newest else None
+
+
+def upsert_item_sales(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int | None = None) -> int:
+    """Merge ``batch`` into the table at ``table_dir``; returns the batch's id.
+
+    A stream passes its own ``batch_id``, so that a replay replaces the batch.
+    """
+    newest, following = _newest_parts(spark, table_dir, batch_id)
+    batch_id = following if batch_id is None else batch_id
+    part = F.coalesce(F.date_format("month", "yyyy-MM-dd"), F.lit("none"))
+    touched = [f"part={r['part']}" for r in batch.select(part.alias("part")).distinct().collect()]
+    earlier = [newest[t] for t in touched if t in newest]
+    merged = spark.read.parquet(*earlier).select(*batch.columns).unionByName(batch) if earlier else batch
+    current = item_sales_current(merged).select(*batch.columns, part.alias("part"))
+    current.write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/batch={batch_id}")
+    return batch_id

@@ -1,6 +1,7 @@
 """The incremental pair job equals the batch answer, survives restarts and
 replays; item-sales upserts are order- and batch-independent."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -87,3 +88,21 @@ def test_item_sales_upsert_is_order_independent(spark, data_root):
             upsert_item_sales(spark, halves[i], table)
         ok, why = same_rows(rows_of_spark(current_item_sales(spark, table), sales.columns), expected)
         assert ok, why
+
+
+def test_interrupted_item_sales_batch_can_run_again(spark):
+    schema = "branch_id bigint, item_id string, month date, units_sold double, reported_at timestamp_ntz"
+    day, at = dt.date, dt.datetime
+    first = spark.createDataFrame([(1, "A", day(2025, 1, 1), 5.0, at(2025, 2, 1)), (1, "A", day(2025, 2, 1), 6.0, at(2025, 3, 1))], schema)
+    second = spark.createDataFrame([(1, "A", day(2025, 2, 1), 7.0, at(2025, 4, 1)), (2, "B", None, 1.0, at(2025, 4, 1))], schema)
+    table = tempfile.mkdtemp(prefix="run-")
+    upsert_item_sales(spark, first, table, 0)
+    before = rows_of_spark(current_item_sales(spark, table), first.columns)
+    # What a write leaves that was cut off before its end.
+    os.makedirs(os.path.join(table, "batch=1", "part=2025-02-01"))
+    assert rows_of_spark(current_item_sales(spark, table), first.columns) == before
+    for _ in range(2):
+        upsert_item_sales(spark, second, table, 1)
+        got = {(r["branch_id"], r["month"]): r["units_sold"] for r in current_item_sales(spark, table).collect()}
+        assert got == {(1, day(2025, 1, 1)): 5.0, (1, day(2025, 2, 1)): 7.0, (2, None): 1.0}
+    assert sorted(n for n in os.listdir(os.path.join(table, "batch=1")) if n.startswith("part=")) == ["part=2025-02-01", "part=none"]
