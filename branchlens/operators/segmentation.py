@@ -16,6 +16,8 @@ from branchlens.sources.storage import checkpoint_base
 
 # Rows per partition of the per-run copies of the points in k-means.
 ROWS_PER_PARTITION = 50_000
+# Points that meet all others in one task of a silhouette.
+POINTS_PER_TILE = 512
 
 PEER_FEATURES = ("margin", "growth", "volatility", "food_share", "avg_revenue")
 SCORECARD_FEATURES = ("overall_margin", "growth_rate", "volatility", "beverage_share", "top5_profit_share")
@@ -75,9 +77,10 @@ def kmeans_runs(
     Every run reads the same points, so the points are replicated once per
     run and each iteration is a single aggregation over (run, cluster) for all
     runs together; only the centroids (runs x k x features numbers) travel to
-    the driver between iterations. Each run is seeded with k distinct points
-    chosen by a seeded hash (a Forgy start); runs whose chosen points coincide
-    are marked invalid.
+    the driver between iterations. Each run is seeded with k distinct positions
+    chosen by a seeded hash (a Forgy start). A cluster that loses all its points
+    starts again at the point farthest from its centroid. Runs over fewer than k
+    positions are marked invalid.
 
     Returns (key, run, cluster) assignments for the final centroids and one
     dict per run with k, seed, cost, cluster sizes and whether it is valid
@@ -101,13 +104,13 @@ def kmeans_runs(
     checkpoint_base(points.sparkSession)
     rep = rep.checkpoint(eager=True)
     dim = len(cols)
-    # Seeding: each run starts from k distinct points chosen by a seeded hash
-    # (a Forgy start); one pass serves every run. The per-run ranking keeps
-    # only the k smallest hashes per task before its shuffle.
+    # One pass seeds every run. The per-run ranking keeps only the k smallest
+    # hashes per task before its shuffle.
     k_of_run = F.element_at(F.array(*[F.lit(k) for k in ks]), F.col("run") + 1)
-    order = Window.partitionBy("run").orderBy(F.xxhash64(F.col("pid").cast("string"), F.col("seed")), "pid")
+    order = Window.partitionBy("run").orderBy(F.xxhash64("first", "seed"), "first")
     firsts = (
-        rep.withColumn("rn", F.row_number().over(order))
+        rep.groupBy("run", "seed", "v").agg(F.min(F.col("pid").cast("string")).alias("first"))
+        .withColumn("rn", F.row_number().over(order))
         .filter(F.col("rn") <= max(ks))
         .filter(F.col("rn") <= k_of_run)
         .groupBy("run")
@@ -128,16 +131,24 @@ def kmeans_runs(
     seen: list[set] = [set() for _ in range(r_count)]
     while any(active):
         assigned = rep.join(_centers_table(spark, centers), "run").select(
-            "run", "v", _nearest(F.col("v"), F.col("cs"))["i"].alias("cl")
+            "run", "v", _nearest(F.col("v"), F.col("cs")).alias("near")
         )
         means = (
-            assigned.groupBy("run", "cl")
-            .agg(*[F.avg(F.element_at("v", j + 1)).alias(f"m{j}") for j in range(dim)])
+            assigned.groupBy("run", F.col("near.i").alias("cl"))
+            .agg(
+                F.max(F.struct(F.col("near.d").alias("d"), "v")).alias("far"),
+                *[F.avg(F.element_at("v", j + 1)).alias(f"m{j}") for j in range(dim)],
+            )
             .collect()
         )
         new = [[list(c) for c in run] for run in centers]
         for row in means:
             new[row["run"]][row["cl"]] = [float(row[f"m{j}"]) for j in range(dim)]
+        for r in range(r_count):
+            held = [row for row in means if row["run"] == r]
+            empty = sorted(set(range(ks[r])) - {row["cl"] for row in held}) if active[r] else []
+            for cl, row in zip(empty, sorted(held, key=lambda row: row["far"], reverse=True)):
+                new[r][cl] = [float(x) for x in row["far"]["v"]]
         for r in range(r_count):
             state = tuple(x for c in new[r] for x in c)
             if active[r] and (state in seen[r] or _same_centers(new[r], centers[r])):
@@ -234,9 +245,8 @@ def silhouettes(
     other cluster) right away, so no pair table is kept. A point alone in its
     cluster scores 0.
     """
-    spark = points.sparkSession
     if tiles is None:
-        tiles = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+        tiles = max(1, -(-points.count() // POINTS_PER_TILE))
     p = points.select(
         F.col(key).alias("pid"),
         F.array(*[F.col(c).cast("int") for c in label_cols]).alias("ls"),
@@ -285,21 +295,18 @@ def mean_silhouette(per_point: DataFrame) -> float:
     return float(v) if v is not None else 0.0
 
 
-def hash_sample(df: DataFrame, key: str, size: int, total: int | None = None, salt: int = 17) -> DataFrame:
-    """A deterministic, hash-chosen sample of about ``size`` rows."""
-    total = df.count() if total is None else total
-    if total <= size:
+def hash_sample(df: DataFrame, key: str, fraction: float, salt: int = 17) -> DataFrame:
+    """The hash-chosen ``fraction`` of the rows, the same ones every time."""
+    if fraction >= 1:
         return df
     buckets = 1 << 20
-    cut = int(buckets * size / total)
-    h = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(salt)), F.lit(buckets))
-    return df.filter(h < F.lit(cut))
+    place = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(salt)), F.lit(buckets))
+    return df.filter(place < F.lit(int(buckets * fraction)))
 
 
-def silhouette_sampled(clustered: DataFrame, key: str, cols: Sequence[str], sample_size: int = 2000,
-                       salt: int = 17) -> DataFrame:
-    """Silhouette of a hash-chosen sample of points, scored among themselves."""
-    return silhouette(hash_sample(clustered, key, sample_size, salt=salt), key, cols)
+def silhouette_sampled(clustered: DataFrame, key: str, cols: Sequence[str], fraction: float, salt: int = 17) -> DataFrame:
+    """Silhouette of a hash-chosen ``fraction`` of the points, scored among themselves."""
+    return silhouette(hash_sample(clustered, key, fraction, salt), key, cols)
 
 
 def select_k(
@@ -309,12 +316,14 @@ def select_k(
     ks: Sequence[int] = (3, 4, 5),
     starts: int = 10,
     seed: int = 42,
+    fraction: float = 1.0,
 ) -> tuple[DataFrame, int, dict[int, float]]:
     """k-means for each feasible k (k < n), keeping the highest mean silhouette;
     a tie keeps the smaller k. Returns (key, cluster) rows, k and the scores.
 
-    All (k, start) runs share one batched fit, and the exact silhouettes of
-    all candidate k share one pass over the point pairs.
+    All (k, start) runs share one batched fit, and the silhouettes of all
+    candidate k share one pass over the point pairs: of all points, or of the
+    hash-chosen ``fraction`` of them.
     """
     n = points.count()
     feasible = [k for k in sorted(ks) if k < n]
@@ -335,7 +344,7 @@ def select_k(
         .select(key, *[F.col(str(r)).alias(f"k{k}") for k, r in zip(cand, run_ids)])
         .cache()
     )
-    scored_pts = labels.join(points.select(key, *cols), key)
+    scored_pts = hash_sample(labels.join(points.select(key, *cols), key), key, fraction)
     means = (
         silhouettes(scored_pts, key, cols, [f"k{k}" for k in cand])
         .groupBy("labeling")

@@ -68,16 +68,18 @@ def feature_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- clustering
 
 
-def assign_peer_groups(features: DataFrame, starts: int = PEER_STARTS) -> tuple[DataFrame, DataFrame, int]:
+def assign_peer_groups(
+    features: DataFrame, starts: int = PEER_STARTS, fraction: float = 1.0
+) -> tuple[DataFrame, DataFrame, int]:
     """(features with ``cluster``, z-scored points with ``cluster``, chosen k).
 
     The features are persisted before clustering (a checkpoint in the shared
     folder: one row per branch), since every fitting step reads them and
-    should not re-plan their lineage.
+    should not re-plan their lineage. k is chosen on ``fraction`` of them.
     """
     feats = persist_shared(features)
     z = seg.standardize(feats.select("branch_id", *FEATURES), FEATURES)
-    clusters, k, _ = seg.select_k(z, "branch_id", FEATURES, (3, 4, 5), starts=starts)
+    clusters, k, _ = seg.select_k(z, "branch_id", FEATURES, (3, 4, 5), starts=starts, fraction=fraction)
     clusters = clusters.cache()
     return feats.join(clusters, "branch_id"), z.join(clusters, "branch_id"), k
 
@@ -104,10 +106,14 @@ def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _silhouette_table(seg.silhouette(z, "branch_id", FEATURES))
 
 
-def silhouette_sampled(spark: SparkSession, tables_dir: str, sample_size: int = 2000) -> DataFrame:
-    """Mean silhouette estimated from a hash-chosen sample of branches."""
-    _, z, _ = assign_peer_groups(branch_features(spark, tables_dir))
-    per = seg.silhouette_sampled(z, "branch_id", FEATURES, sample_size)
+def silhouette_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.5) -> DataFrame:
+    """Mean silhouette estimated from a hash-chosen fraction of the branches.
+
+    The number of groups is chosen on the same sample, so no step compares all
+    branches; the work falls with the square of ``fraction``.
+    """
+    _, z, _ = assign_peer_groups(branch_features(spark, tables_dir), fraction=fraction)
+    per = seg.silhouette_sampled(z, "branch_id", FEATURES, fraction)
     return _silhouette_table(per)
 
 

@@ -102,10 +102,46 @@ def test_sampled_silhouette_equals_exact_when_sample_covers_all(spark):
     pts, _ = planted(spark)
     clustered = pts.withColumn("cluster", (F.split("id", "_")[0].substr(2, 1)).cast("int"))
     exact = seg.mean_silhouette(seg.silhouette(clustered, "id", COLS))
-    sampled = seg.mean_silhouette(seg.silhouette_sampled(clustered, "id", COLS, sample_size=1000))
+    sampled = seg.mean_silhouette(seg.silhouette_sampled(clustered, "id", COLS, fraction=1.0))
     assert sampled == pytest.approx(exact)
 
 
+def test_sampled_silhouette_is_near_the_exact_mean(spark):
+    pts, _ = planted(spark, per=200)
+    clustered = pts.withColumn("cluster", F.substring("id", 2, 1).cast("int"))
+    exact = seg.mean_silhouette(seg.silhouette(clustered, "id", COLS))
+    sample = seg.silhouette_sampled(clustered, "id", COLS, fraction=0.3)
+    assert 100 < sample.count() < 260
+    assert seg.mean_silhouette(sample) == pytest.approx(exact, abs=0.01)
+
+
+def test_kmeans_settles_on_points_without_groups(spark):
+    values = np.random.default_rng(5).random((300, 2))
+    pts = spark.createDataFrame([(f"p{i}", float(x), float(y)) for i, (x, y) in enumerate(values)], "id string, x double, y double")
+    rows = seg.kmeans_fit(pts, "id", COLS, 5, starts=2).join(pts, "id").collect()
+    assert len({r["cluster"] for r in rows}) == 5
+    _nearest_centroid_law(rows, COLS)
+
+
+def test_every_start_is_usable_when_most_points_coincide(spark):
+    rows = [(f"p{i:02d}", 0.0, 0.0) for i in range(40)] + [("x", 1.0, 0.0), ("y", 0.0, 9.0)]
+    pts = spark.createDataFrame(rows, "id string, x double, y double")
+    _, info = seg.kmeans_runs(pts, "id", COLS, [(3, s) for s in range(10)])
+    assert all(i["valid"] for i in info)
+
+
+def test_median_fill_ignores_nulls(spark):
+    rows = [("a", 1.0, None), ("b", 3.0, None), ("c", None, None), ("d", 8.0, None)]
+    filled = seg.impute_median(spark.createDataFrame(rows, "id string, x double, y double"), COLS)
+    assert {r["id"]: (r["x"], r["y"]) for r in filled.collect()} == {"a": (1, 0), "b": (3, 0), "c": (3, 0), "d": (8, 0)}
+
+
+def test_constant_column_and_single_row(spark):
+    pts = spark.createDataFrame([("a", 2.0, 1.0), ("b", 2.0, 3.0)], "id string, x double, y double")
+    assert [(r["x"], r["y"]) for r in seg.standardize(pts, COLS).orderBy("id").collect()] == [(0, -1), (0, 1)]
+    assert [(r["pca_1"], r["pca_2"]) for r in seg.pca_2d(pts.limit(1), "id", COLS).collect()] == [(0, 0)]
+
+
 def test_fewer_positions_than_clusters(spark):
     rows = [("a", 0.0, 1.0), ("b", 0.0, 1.0), ("c", 5.0, 5.0), ("d", 5.0, 5.0)]
     points = spark.createDataFrame(rows, "name string, x double, y double")
