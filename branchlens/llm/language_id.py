@@ -79,15 +79,20 @@ def build_filters(kept: dict[str, np.ndarray]) -> LanguageFilters:
 
 
 def learn_filters(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", limit: int = 20_000, share: float = 0.02) -> LanguageFilters:
-    """Fit filters on a hash-chosen sample of about ``limit`` labelled texts.
+    """Fit filters for every labelled language on all its different texts, or on
+    a hash-chosen sample of about ``limit`` where it has more.
 
     A filter holds the n-grams that occur in at least ``share`` of its
     language's sampled texts, so passages in another language leave no trace.
+    Copies of a text count once.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null and text is not null")
-    count = rows.count()
-    if count > limit:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * limit / count))
+    key = F.xxhash64("text")
+    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(key).alias("n")).collect()}
+    if not totals:
+        return build_filters({})
+    by_language = lambda values: F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
+    rows = rows.filter(key / 2.0**64 + 0.5 <= by_language({lang: limit / n for lang, n in totals.items()}))
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,12 +106,10 @@ def learn_filters(labelled: DataFrame, lang_col: str = "lang", text_col: str = "
                     gram, n = np.unique(np.concatenate(each), return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(gram), "gram": gram.view(np.int64), "n": n})
 
-    texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    found = rows.mapInArrow(count_texts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    least = F.lit(0.0)
-    for lang, n in texts.items():
-        least = F.when(F.col("lang") == lang, F.lit(max(1.0, share * n))).otherwise(least)
-    kept = found.filter(F.col("n") >= least).select("lang", "gram").toPandas()
+    texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(key).alias("n")).collect()}
+    found = rows.distinct().mapInArrow(count_texts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    least = by_language({lang: max(1.0, share * n) for lang, n in texts.items()})
+    kept = found.filter(F.col("n") >= least).select("lang", "gram").toArrow().to_pandas()
     by_lang = {lang: g["gram"].to_numpy().view(np.uint64) for lang, g in kept.groupby("lang")} if len(kept) else {}
     return build_filters({lang: by_lang.get(lang, np.zeros(0, np.uint64)) for lang in texts})
 

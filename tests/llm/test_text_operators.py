@@ -184,6 +184,17 @@ def test_languages_are_told_apart(spark, empty):
     assert identify(empty, learn_filters(spark.createDataFrame([], "text string, lang string"))).count() == 0
 
 
+def test_rare_languages_and_texts_beside_copies_are_learned(spark):
+    # Made-up texts: one in German, two in English of which one is copied, many in French.
+    known = [("the house is in the hills", "en")] * 500 + [("a green garden near our village", "en"), ("das Haus ist in dem Garten", "de")]
+    known += [(f"le livre {i} de la maison", "fr") for i in range(300)]
+    filters = learn_filters(spark.createDataFrame(known, "text string, lang string"), limit=50)
+    assert filters.languages == ["de", "en", "fr"]
+    texts = [(1, "dem Garten", "x"), (2, "green garden", "x"), (3, "de la maison", "x")]
+    found = {r["doc_id"]: r for r in identify(spark.createDataFrame(texts, SCHEMA), filters).collect()}
+    assert [found[i]["lang_pred"] for i in (1, 2, 3)] == ["de", "en", "fr"] and all(r["score"] > 0.5 for r in found.values())
+
+
 def test_toxic_texts_resemble_toxic_examples(spark, empty):
     r = random.Random(1)
     # Made-up texts; "grork" stands for an insult.
