@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.llm.batches import add_columns
@@ -114,6 +114,10 @@ def learn_filters(labelled: DataFrame, lang_col: str = "lang", text_col: str = "
     return build_filters({lang: by_lang.get(lang, np.zeros(0, np.uint64)) for lang in texts})
 
 
+def has_letters(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred and score (the language's share of all languages'
     n-grams, 0 to 1).
@@ -137,7 +141,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text")
         return [pa.array(names, pa.string()), np.concatenate(scores) if scores else np.zeros(0)]
 
     found = add_columns(docs, decide, "lang_pred string, score double")
-    readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    readable = has_letters(text_col)
     return found.withColumns({
         "lang_pred": F.when(readable, F.col("lang_pred")).otherwise(UNKNOWN),
         "score": F.when(readable, F.col("score")).otherwise(0.0),

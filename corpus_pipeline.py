@@ -6,12 +6,12 @@ before it kept; its result is written as Parquet and read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.llm.contamination import find_passages
 from branchlens.llm.jobs import is_contaminated, tokenizer_path
-from branchlens.llm.language_id import UNKNOWN, identify, learn_filters
+from branchlens.llm.language_id import UNKNOWN, has_letters, identify, learn_filters
 from branchlens.llm.near_duplicates import one_of_each_group
 from branchlens.llm.packing import pack_sequences
 from branchlens.llm.repeated_text import without_repeats
@@ -20,14 +20,23 @@ from branchlens.sources.tables import read_table
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """Texts beside their whole rows, so that no column of theirs can clash."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+    """Texts beside the rest of their rows, so that no column of theirs can clash."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, taken from the rows that ``_rows`` made of it."""
+    return [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a recognisable language: those with text and letters."""
-    found = identify(_rows(docs), learn_filters(docs))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    """Documents in a recognisable language: those with text and letters, also
+    where no document has a language label to learn from."""
+    filters = learn_filters(docs)
+    if not filters.languages:
+        return docs.filter(has_letters("text"))
+    found = identify(_rows(docs), filters)
+    return found.filter(F.col("lang_pred") != UNKNOWN).select(_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
     found = find_passages(_rows(docs), read_table(spark, tables_dir, "benchmark"))
-    return found.filter(~is_contaminated()).select("row.*")
+    return found.filter(~is_contaminated()).select(_columns(docs))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
