@@ -67,13 +67,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def describe_archive(spark: SparkSession, path: str) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to), read
-    from the record headers and measured anew on the stored payloads."""
-    stored = spark.read.parquet(f"{path}/payloads").select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
-    )
+    from every whole record: its header and what lies between that and its end."""
+    records = read_records(spark, path).select("page_id", "record")
+    end = LINE + LINE
+    found = records.withColumn("header", F.substring_index(F.col("record").cast("string"), end, 1))
+    begin = F.octet_length("header") + len(end)
+    payload = F.substring("record", begin + 1, F.octet_length("record") - begin - len(end))
     field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r]*)", 1)
     refers = F.regexp_extract(field("WARC-Refers-To"), "<urn:page:(.*)>", 1)
-    return spark.read.parquet(f"{path}/records").join(stored, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", field("WARC-Type").alias("record_type"),
-        F.when(refers != "", refers).cast("long").alias("refers_to"),
+    return found.select(
+        "page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"),
+        field("WARC-Type").alias("record_type"), F.when(refers != "", refers).cast("long").alias("refers_to"),
     )

@@ -3,7 +3,9 @@
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from branchlens.llm import web_archive
 from branchlens.llm.chat_trees import conversation_digests, format_threads, read_threads
 from branchlens.llm.vector_search import nearest_neighbours
 from branchlens.llm.web_archive import describe_archive, read_records, write_archive
@@ -43,6 +45,14 @@ def test_archive_keeps_payloads_once_and_gives_back_records(spark, out_dir):
         assert bytes(r["record"]) == r["header"].encode() + bytes(r["payload"]) + b"\r\n\r\n"
 
 
+def test_a_fault_in_a_record_shows_in_its_description(spark, out_dir, monkeypatch):
+    write_archive(spark.createDataFrame([(1, "é", "<p>é</p>")], "page_id long, url string, html string"), f"{out_dir}/archive")
+    # A made-up fault: records with one byte too many.
+    longer = lambda *where: read_records(*where).withColumn("record", F.concat("record", F.encode(F.lit("x"), "UTF-8")))
+    monkeypatch.setattr(web_archive, "read_records", longer)
+    assert describe_archive(spark, f"{out_dir}/archive").first()["payload_bytes"] == len("<p>é</p>".encode()) + 1
+
+
 def test_neighbours_equal_all_inner_products(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.integers(-3, 4, 8).astype(float).tolist()) for i in range(300)]
