@@ -1,12 +1,12 @@
 """Removing passages that occur earlier in the corpus, byte for byte.
 
-A suffix matters here only by its first ``span`` bytes: a byte goes when such a
-string around it starts earlier as well. The suffixes are sorted bucket by
-bucket, never as one array, and only where a repeat is possible: positions of a
+A byte goes when a string of ``span`` bytes around it starts earlier as well.
+Such strings are compared by 64-bit hashes; suffixes are never put in text
+order. Only places where a repeat is possible are looked at: positions of a
 difference cover are sampled in every text, and for any two equal strings some
 sample lies at the same place in both. Samples that occur once rule out the
 strings around them; the strings around the others are spread over buckets by
-their hash and sorted there, earliest document first.
+their hash and grouped there, earliest document first.
 """
 
 from __future__ import annotations
