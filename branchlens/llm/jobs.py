@@ -3,20 +3,25 @@ whole table."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchlens.llm.centroids import cluster_vectors
 from branchlens.llm.contamination import find_passages
 from branchlens.llm.language_id import identify, learn_filters
 from branchlens.llm.near_duplicates import near_duplicate_groups
 from branchlens.llm.packing import pack_sequences
 from branchlens.llm.repeated_text import remove_repeats
+from branchlens.llm.storage import settle
+from branchlens.llm.text_index import exact_duplicates
 from branchlens.llm.token_files import read_tokens, write_tokens
 from branchlens.llm.toxicity import learn_examples, score_toxicity
 from branchlens.llm.vector_search import nearest_neighbours
 from branchlens.llm.web_archive import describe_archive, write_archive
+from branchlens.llm.word_runs import word_runs
 from branchlens.sources.storage import shared_work_dir
 from branchlens.sources.tables import read_table
 
@@ -101,3 +106,37 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without passages that occur earlier."""
     return remove_repeats(read_table(spark, tables_dir, "documents"), keep_text=False)
+
+
+def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each group of equal texts."""
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """Every document's strongest run of repeated words, and digests of all runs
+    and of the text without them."""
+    found = word_runs(docs)
+    # Exact comparison of length / period; runs come by start, then period.
+    stronger = lambda a, b: b["length"] * a["period"] > a["length"] * b["period"]
+    best = F.reduce("runs", F.try_element_at("runs", F.lit(1)), lambda a, b: F.when(stronger(a, b), b).otherwise(a))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.expr("1000 * best.length div best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all vectors with their inertia and final centroids."""
+    found, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    found = settle(found, "clusters")
+    sums = {r["cluster"]: r["s"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    rows = [(c, s, sum(sums.values()), digests[c]) for c, s in sums.items()]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(totals), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
