@@ -85,8 +85,8 @@ def index_texts(rows: DataFrame, path: str, capacity: int | None = None) -> Data
     if capacity is None:
         capacity = max(BUCKET_BYTES, (keys.agg(F.sum("bytes")).first()[0] or 0) // MOST_BUCKETS)
     starts = bucket_starts(keys, capacity)
-    # Rows of a bucket are in its owner's task already, so grouping shuffles nothing.
-    owned = _meet(rows, starts).repartition(len(starts), "bucket").groupBy("bucket", "key", "digest", "text")
+    # Each bucket is a task of its own, so grouping its rows shuffles nothing.
+    owned = _meet(rows, starts).repartitionById(len(starts), F.col("bucket")).groupBy("bucket", "key", "digest", "text")
     entries = owned.agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("n"))
     entries.sortWithinPartitions("bucket", "key").write.option("compression", "zstd").partitionBy("bucket").parquet(path)
     return rows.sparkSession.read.schema(entries.schema).parquet(path)
