@@ -23,7 +23,7 @@ BRAND = "quillo"
 # Display form of the brand used in published branch names.
 BRAND_DISPLAY = "Quillo"
 # Scorecard aliases applied to the cleaned key.
-SCORECARD_ALIASES: Mapping[str, str] = {".": "unknown"}
+SCORECARD_ALIASES: dict[str, str] = {".": "unknown"}
 # Keys that name report rows rather than branches, per scoring family.
 SCORECARD_INVALID = ("", "total", "totals", "all branches", "grand total")
 PEER_INVALID = ("", "total")

@@ -101,6 +101,34 @@ def gap_profit(scored: DataFrame) -> DataFrame:
     return j.withColumn("gap_profit", gap)
 
 
+def gap_drivers(scored: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Item by item, what a branch earns less than its benchmark would on the same
+    revenue: by selling another mix (``mix_gap``) and by earning less on the same
+    items (``margin_gap``).
+
+    Over all items both add up to the benchmark's margin times the branch's revenue
+    minus its profit. Branches without revenue, or with a benchmark without any,
+    give no rows. ``rollup`` should be stored, since it is read several times.
+    """
+    sold = rollup.filter(F.col("revenue") != 0).select("branch_key", "item", "revenue", "profit")
+    totals = sold.groupBy("branch_key").agg(F.sum("revenue").alias("r"), F.sum("profit").alias("p")).filter(F.col("r") != 0)
+    pairs = scored.select("branch_key", "benchmark_branch").join(totals.select("branch_key", "r"), "branch_key")
+    pairs = pairs.join(totals.select(F.col("branch_key").alias("benchmark_branch"), F.col("r").alias("b"), (F.col("p") / F.col("r")).alias("m_all")), "benchmark_branch")
+    # A benchmark's items meet every branch that is measured by it: as many rows as
+    # the branches' own items, made from a few menus.
+    theirs = sold.select(F.col("branch_key").alias("benchmark_branch"), "item", F.col("revenue").alias("b_revenue"), F.col("profit").alias("b_profit"))
+    theirs = pairs.join(theirs, "benchmark_branch").select("branch_key", "item", "b_revenue", "b_profit")
+    both = sold.join(theirs, ["branch_key", "item"], "full").join(pairs, "branch_key")
+    z = F.lit(0.0)
+    revenue, profit = F.coalesce("revenue", z), F.coalesce("profit", z)
+    margin = F.when(F.col("b_revenue").isNotNull(), F.col("b_profit") / F.col("b_revenue")).otherwise(F.col("profit") / F.col("revenue"))
+    share = F.coalesce("b_revenue", z) / F.col("b")
+    return both.select(
+        "branch_key", "item", "benchmark_branch", revenue.alias("revenue"), profit.alias("profit"),
+        ((F.col("r") * share - revenue) * (margin - F.col("m_all"))).alias("mix_gap"), (revenue * margin - profit).alias("margin_gap"),
+    )
+
+
 def cluster_summary(scored: DataFrame) -> DataFrame:
     """Size, mean features, mean health, revenue and dip, and benchmark name per cluster."""
     a = scored.groupBy("cluster").agg(

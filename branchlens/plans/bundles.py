@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -40,6 +41,11 @@ def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.basket_table(_lines(spark, tables_dir))
 
 
+def baskets_without_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baskets by customer and day, and by day alone, for sales without receipt numbers."""
+    return bk.baskets_without_receipts(_lines(spark, tables_dir))
+
+
 def pair_support_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support and lift of every item pair bought together at a branch."""
     return bk.pair_support_lift(_lines(spark, tables_dir))
@@ -102,6 +108,11 @@ def bundle_suggestions(spark: SparkSession, tables_dir: str, out_dir: str | None
     return out
 
 
+def bundle_backtest(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    """Bundles made from what was known at a past date, held against later receipts."""
+    return bu.bundle_backtest(_sales(spark, tables_dir), _lines(spark, tables_dir), cutoff)
+
+
 def bundle_suggestions_time_affinity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bundle suggestions when no receipts exist, with monthly co-movement as the affinity."""
     out = bu.bundle_suggestions(_sales(spark, tables_dir), None)

@@ -32,9 +32,9 @@ def _peer_valid(k: str) -> str:
     return f"({k} NOT IN ('', 'total') AND regexp_matches({k}, '[a-z0-9]'))"
 
 
-def _sc_key(x: str) -> str:
+def _sc_key(x: str, more: str = "") -> str:
     k = _strip(_brand(_collapse(f"lower({_strip(x)})")))
-    return f"(CASE WHEN {k} = '.' THEN 'unknown' ELSE {k} END)"
+    return f"(CASE {k} WHEN '.' THEN 'unknown' {more} ELSE {k} END)"
 
 
 def _sc_valid(k: str) -> str:
@@ -502,10 +502,11 @@ _LOAD_MONTHLY_COLS = ", ".join(
     for m in ("jan_2025", "feb_2025", "mar_2025", "apr_2025", "may_2025", "jun_2025", "jul_2025", "aug_2025",
               "sep_2025", "oct_2025", "nov_2025", "dec_2025", "jan_2026")
 )
+_LOADED_KEY = _sc_key("branch", "WHEN 'alay' THEN 'aley'")
 LOAD_MONTHLY_SALES_SQL = f"""
 SELECT branch AS branch_raw, {_LOAD_MONTHLY_COLS}, total_2025, total_2026, total,
-  {_sc_key('branch')} AS branch_key, {_strip("'Quillo ' || " + _title(_sc_key('branch')))} AS branch
-FROM monthly_export WHERE {_sc_valid(_sc_key('branch'))}"""
+  {_LOADED_KEY} AS branch_key, {_strip("'Quillo ' || " + _title(_LOADED_KEY))} AS branch
+FROM monthly_export WHERE {_sc_valid(_LOADED_KEY)}"""
 
 _STRUCT = ("overall_margin", "growth_rate", "volatility", "beverage_share", "top5_profit_share")
 IMPUTE_MEDIAN_SQL = f"""WITH {_DATASET},
@@ -621,7 +622,7 @@ g_lines AS (
 )"""
 GROUP_REPORT_ITEMS_SQL = f"""WITH {_GROUP_LINES}
 SELECT "Branch", "Division", "Group", label AS "Item", "Qty", "Total Amount" FROM g_lines
-WHERE NOT regexp_matches(label, '^(Branch|Division|Group):') AND NOT contains(lower(label), 'total')
+WHERE NOT regexp_matches(label, '^(Branch|Division|Group):') AND NOT starts_with(label, 'Total by')
   AND "Qty" IS NOT NULL AND "Total Amount" IS NOT NULL"""
 GROUP_REPORT_TOTALS_SQL = f"""WITH {_GROUP_LINES}
 SELECT CASE WHEN contains(label, 'Group') THEN 'Group' WHEN contains(label, 'Division') THEN 'Division'
@@ -741,6 +742,68 @@ carried AS (
 SELECT br.v AS "Branch", dp.v AS "Department", dv.v AS "Division", label AS "Item" FROM carried WHERE NOT is_label"""
 
 
+BASKETS_WITHOUT_RECEIPTS_SQL = """
+WITH sold AS (SELECT branch_id, customer_id, strftime(business_date, '%Y-%m-%d') AS day, item_id::VARCHAR AS item FROM receipt_lines WHERE item_id IS NOT NULL)
+SELECT 'customer_day' AS basis, branch_id, customer_id || '_' || day AS basket_id, list_sort(list(DISTINCT item)) AS items
+FROM sold WHERE customer_id IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'day', branch_id, day, list_sort(list(DISTINCT item)) FROM sold GROUP BY ALL"""
+
+ITEM_SALES_TILL_CHECK_SQL = f"""WITH {_CURRENT},
+lines AS (SELECT DISTINCT ON (receipt_id, line_no) * FROM receipt_lines WHERE item_id IS NOT NULL),
+tills AS (
+  SELECT branch_id, item_id, date_trunc('month', business_date)::DATE AS month, sum(qty) AS till_units,
+    sum(coalesce(line_amount, 0)) AS till_revenue, 1 AS t
+  FROM lines GROUP BY ALL
+)
+SELECT branch_id, item_id, month, CASE WHEN r IS NULL THEN 'tills' WHEN t IS NULL THEN 'reports' ELSE 'both' END AS found_in,
+  till_units, till_revenue, units_sold AS reported_units, revenue AS reported_revenue
+FROM tills FULL JOIN (SELECT *, 1 AS r FROM current) USING (branch_id, item_id, month)"""
+
+
+def _faults(table: str, columns: tuple[str, ...]) -> str:
+    keyed = f"SELECT *, {_sc_key('branch')} AS k FROM {table} WHERE {_sc_valid(_sc_key('branch'))}"
+    plain = "-?[0-9,]*\\.?[0-9,]*%?"
+    cells = " UNION ALL ".join(
+        f"""SELECT k, '{c}' AS column_name, CASE WHEN coalesce({_strip(c)}, '') = '' THEN 'missing'
+          WHEN {_strip(c)} <> '-' AND NOT (regexp_full_match({_strip(c)}, '{plain}') AND regexp_matches({c}, '[0-9]'))
+          THEN 'misread' END AS fault, 1 AS n FROM keyed"""
+        for c in columns
+    )
+    return f"""SELECT '{table}' AS export, k AS branch_key, column_name, fault, sum(n)::BIGINT AS occurrences FROM (
+      WITH keyed AS ({keyed}) {cells}
+      UNION ALL SELECT k, '*', 'repeated', copies - 1 FROM (SELECT *, count(*) AS copies FROM keyed GROUP BY ALL) WHERE copies > 1
+    ) WHERE fault IS NOT NULL GROUP BY ALL"""
+
+
+_MEASURES = ("qty", "total_cost", "total_profit")
+_MONTHS_2025 = tuple(f"{m}_2025" for m in ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"))
+SCORECARD_INPUT_FAULTS_SQL = " UNION ALL ".join(
+    [_faults("monthly_export", (*_MONTHS_2025, "jan_2026")), _faults("category_export", _MEASURES), _faults("product_export", _MEASURES)]
+)
+
+_LATER = "SELECT DISTINCT branch_id, receipt_id, item_id::VARCHAR AS item FROM lines WHERE item_id IS NOT NULL AND business_date >= DATE '2025-10-01'"
+BUNDLE_BACKTEST_SQL = f"""WITH lines AS (FROM receipt_lines), later AS ({_LATER}),
+made AS (
+  WITH item_sales AS (SELECT * FROM memory.main.item_sales WHERE reported_at < DATE '2025-10-01'),
+  receipt_lines AS (SELECT * FROM memory.main.receipt_lines WHERE posted_at < DATE '2025-10-01' AND business_date < DATE '2025-10-01'),
+  {_CANDS}
+  SELECT t.*, k.branch_id AS b, slow_id, anchor_id, full_price * discount AS saved
+  FROM top t JOIN kept k ON k.branch_id::VARCHAR = t.branch_id AND anchor_id || '+' || slow_id = bundle_items
+),
+counted AS (
+  SELECT *, (SELECT count(DISTINCT receipt_id) FROM later l WHERE l.branch_id = b) AS n,
+    (SELECT count(*) FROM later l WHERE l.branch_id = b AND item = slow_id) AS n_s,
+    (SELECT count(*) FROM later l WHERE l.branch_id = b AND item = anchor_id) AS n_a,
+    (SELECT count(*) FROM later x JOIN later y USING (branch_id, receipt_id)
+     WHERE x.branch_id = b AND x.item = slow_id AND y.item = anchor_id) AS n_ab
+  FROM made
+)
+SELECT branch_id, bundle_items, support, lift, n AS later_baskets, n_ab AS later_together, n_ab / nullif(n, 0) AS later_support,
+  n_ab * n / nullif(n_s * n_a::DOUBLE, 0) AS later_lift, n_ab * saved AS discount_given
+FROM counted"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -797,4 +860,8 @@ def reference_queries() -> dict[str, str]:
         "load_group_totals": LOAD_GROUP_TOTALS_SQL,
         "item_report_levels": ITEM_REPORT_LEVELS_SQL,
         "item_report_hierarchy": ITEM_REPORT_HIERARCHY_SQL,
+        "baskets_without_receipts": BASKETS_WITHOUT_RECEIPTS_SQL,
+        "item_sales_till_check": ITEM_SALES_TILL_CHECK_SQL,
+        "scorecard_input_faults": SCORECARD_INPUT_FAULTS_SQL,
+        "bundle_backtest": BUNDLE_BACKTEST_SQL,
     }

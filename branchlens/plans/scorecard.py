@@ -21,6 +21,7 @@ from branchlens.functions import (
     scorecard_key_valid,
     strict_number,
 )
+from branchlens.functions.text import SCORECARD_ALIASES
 from branchlens.operators import mix as mx
 from branchlens.operators import monthly as mo
 from branchlens.operators import scorecard as sc
@@ -32,6 +33,8 @@ FEATURES = seg.SCORECARD_FEATURES
 EXPORTS = ("monthly_export", "category_export", "product_export")
 LABEL_COLUMNS = ("branch", "category", "department", "division", "item")
 SCORECARD_STARTS = 20
+# Keys that the published monthly table also corrects.
+MONTHLY_ALIASES = SCORECARD_ALIASES | {"alay": "aley"}
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,6 +51,10 @@ def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide monthly export with scorecard keys and months parsed leniently."""
+    return loaders.load_monthly_sales(_t(spark, tables_dir, "monthly_export"), MONTHLY_ALIASES)
+
+
+def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaders.load_monthly_sales(_t(spark, tables_dir, "monthly_export"))
 
 
@@ -131,7 +138,7 @@ def panel_sanitize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mo.scorecard_month_points(load_monthly_sales(spark, tables_dir))
+    return mo.scorecard_month_points(_monthly(spark, tables_dir))
 
 
 def branch_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +153,7 @@ def branch_trend_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def branch_period_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each branch's April-to-June 2025 revenue drop."""
-    return mo.branch_period_drop(load_monthly_sales(spark, tables_dir))
+    return mo.branch_period_drop(_monthly(spark, tables_dir))
 
 
 def category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +254,11 @@ def gap_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def gap_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each branch loses against its benchmark by item: mix and margin."""
+    return sc.gap_drivers(persist_shared(scored_branches(spark, tables_dir)), persist_shared(product_rollup(spark, tables_dir)))
+
+
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, mean features and benchmark branch of each scorecard cluster."""
     return sc.cluster_summary(scored_branches(spark, tables_dir))

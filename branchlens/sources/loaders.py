@@ -8,6 +8,7 @@ profit because the printed price column is unreliable for large totals.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,14 @@ from branchlens.functions import (
     scorecard_key_valid,
     strip_ws,
 )
+from branchlens.functions.text import SCORECARD_ALIASES
 from branchlens.sources.conform import find_column, aliases_for, require_columns
 
 MONTH_ABBRS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-def _keyed(df: DataFrame, branch_col: str) -> DataFrame:
-    key = scorecard_key(F.col(branch_col))
+def _keyed(df: DataFrame, branch_col: str, aliases: Mapping[str, str] = SCORECARD_ALIASES) -> DataFrame:
+    key = scorecard_key(F.col(branch_col), aliases=aliases)
     return (
         df.withColumn("branch_key", key)
         .filter(scorecard_key_valid(F.col("branch_key")))
@@ -33,8 +35,9 @@ def _keyed(df: DataFrame, branch_col: str) -> DataFrame:
     )
 
 
-def load_monthly_sales(df: DataFrame) -> DataFrame:
-    """Wide monthly export with scorecard keys and month columns parsed leniently."""
+def load_monthly_sales(df: DataFrame, aliases: Mapping[str, str] = SCORECARD_ALIASES) -> DataFrame:
+    """Wide monthly export with scorecard keys and month columns parsed leniently.
+    ``aliases`` replaces whole keys, such as known misspellings."""
     src = find_column(df.columns, aliases_for("monthly_export", "branch"))
     if src is None:
         raise ValueError("monthly_export: no branch column")
@@ -48,7 +51,7 @@ def load_monthly_sales(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     base = df.select(*cols, F.col(src).alias("__branch_src"))
-    return _keyed(base, "__branch_src").drop("__branch_src")
+    return _keyed(base, "__branch_src", aliases).drop("__branch_src")
 
 
 def _load_facts(df: DataFrame, table: str, label: str) -> DataFrame:

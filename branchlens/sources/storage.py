@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or empty it."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
         return []

@@ -5,11 +5,11 @@ import os
 import duckdb
 import pytest
 
-from branchlens.plans import bundles, peer, reports, scorecard, streams
+from branchlens.plans import bundles, controls, peer, reports, scorecard, streams
 from branchlens.plans.reference_sql import reference_queries
 from tests.compare import rows_of_spark, same_rows
 
-MODULES = (streams, peer, scorecard, bundles, reports)
+MODULES = (streams, peer, scorecard, bundles, reports, controls)
 TABLES = (
     "monthly_export", "category_export", "product_export", "item_sales", "receipt_lines",
     "monthly_report", "category_report", "item_report", "group_report",
