@@ -45,13 +45,14 @@ def standardize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out
 
 
-def _centers_table(spark, centers: list[list[list[float]]]) -> DataFrame:
-    """Per-run centroid lists as a small table (model parameters).
+def _centers_table(spark, centers: list[list[list[float]]], wanted: list[bool] | None = None) -> DataFrame:
+    """Per-run centroid lists as a small table (model parameters), of all runs or
+    of those that ``wanted`` marks.
 
     Its size is bounded by runs x k rows, so it is broadcast; passing it as
     data keeps the generated code identical from one iteration to the next.
     """
-    rows = [(r, [[float(x) for x in c] for c in run]) for r, run in enumerate(centers)]
+    rows = [(r, [[float(x) for x in c] for c in run]) for r, run in enumerate(centers) if wanted is None or wanted[r]]
     return F.broadcast(spark.createDataFrame(rows, "run int, cs array<array<double>>"))
 
 
@@ -130,7 +131,8 @@ def kmeans_runs(
     active = [valid[r] for r in range(r_count)]
     seen: list[set] = [set() for _ in range(r_count)]
     while any(active):
-        assigned = rep.join(_centers_table(spark, centers), "run").select(
+        # Settled runs drop out of the join, so passes get cheaper as runs settle.
+        assigned = rep.join(_centers_table(spark, centers, active), "run").select(
             "run", "v", _nearest(F.col("v"), F.col("cs")).alias("near")
         )
         means = (
@@ -150,7 +152,8 @@ def kmeans_runs(
             for cl, row in zip(empty, sorted(held, key=lambda row: row["far"], reverse=True)):
                 new[r][cl] = [float(x) for x in row["far"]["v"]]
         for r in range(r_count):
-            state = tuple(x for c in new[r] for x in c)
+            # Rounded, since the order of a sum can change its last digits.
+            state = tuple(float(f"{x:.9g}") for c in new[r] for x in c)
             if active[r] and (state in seen[r] or _same_centers(new[r], centers[r])):
                 active[r] = False
             seen[r].add(state)

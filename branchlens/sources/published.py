@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.sources.storage import create_file, list_dir_names, path_exists
+from branchlens.sources.storage import list_dir_names, path_exists, write_text
 from branchlens.sources.tables import read_table_csv, write_table_csv
 
 COMPLETE = "_COMPLETE"
@@ -33,7 +33,7 @@ def current_version(spark: SparkSession, base: str) -> str | None:
 
 def complete_version(spark: SparkSession, path: str) -> None:
     """Make a version visible to readers, in one step."""
-    create_file(spark, f"{path}/{COMPLETE}")
+    write_text(spark, f"{path}/{COMPLETE}")
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> dict[str, int]:

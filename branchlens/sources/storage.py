@@ -19,10 +19,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def create_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file, or empty it."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file, replacing it if it exists."""
     fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
 
 
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:

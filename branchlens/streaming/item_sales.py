@@ -1,13 +1,9 @@
-"""Upserting item-sales batches into a current table keyed by branch, item
-and month.
-
-Each batch writes ``batch=<id>/part=<month>`` for the months it touches: their
-newest rows so far merged with its own, keeping the latest ``reported_at`` per
-key. A month's current rows are in the newest finished batch that holds it. A
-batch counts once its ``_SUCCESS`` file is there, so readers never see half of
-one; a batch run again after a failure starts from the batches before it and
-overwrites its own folder. The same rows in any order, split into any batches,
-give the same table. Parts that later batches replace are left in place.
+"""Upserting item-sales batches into a current table keyed by branch, item and
+month.
+
+Each batch rewrites the months it touches: their rows so far merged with its own,
+keeping the latest ``reported_at`` per key. The same rows in any order, split into
+any batches, give the same table, and a batch run again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,26 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.operators.bundles import item_sales_current
-from branchlens.sources.storage import list_dir_names
-
-
-def _newest_parts(spark: SparkSession, table_dir: str, before: int | None = None) -> tuple[dict[str, str], int]:
-    """(folder of each month's current rows, id of the next batch)."""
-    ids = sorted(int(n.split("=", 1)[1]) for n in list_dir_names(spark, table_dir) if n.startswith("batch="))
-    newest: dict[str, str] = {}
-    last = -1
-    for i in ids:
-        names = list_dir_names(spark, f"{table_dir}/batch={i}")
-        if "_SUCCESS" in names and (before is None or i < before):
-            newest |= {n: f"{table_dir}/batch={i}/{n}" for n in names if n.startswith("part=")}
-            last = i
-    return newest, last + 1
+from branchlens.streaming.parts import NO_PART, PartTable
 
 
 def current_item_sales(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current table, or None while it has no rows."""
-    newest, _ = _newest_parts(spark, table_dir)
-    return spark.read.parquet(*newest.values()) if newest else None
+    return PartTable(spark, table_dir).read()
 
 
 def upsert_item_sales(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int | None = None) -> int:
@@ -43,12 +25,14 @@ def upsert_item_sales(spark: SparkSession, batch: DataFrame, table_dir: str, bat
 
     A stream passes its own ``batch_id``, so that a replay replaces the batch.
     """
-    newest, following = _newest_parts(spark, table_dir, batch_id)
-    batch_id = following if batch_id is None else batch_id
-    part = F.coalesce(F.date_format("month", "yyyy-MM-dd"), F.lit("none"))
-    touched = [f"part={r['part']}" for r in batch.select(part.alias("part")).distinct().collect()]
-    earlier = [newest[t] for t in touched if t in newest]
-    merged = spark.read.parquet(*earlier).select(*batch.columns).unionByName(batch) if earlier else batch
-    current = item_sales_current(merged).select(*batch.columns, part.alias("part"))
-    current.write.mode("overwrite").partitionBy("part").parquet(f"{table_dir}/batch={batch_id}")
+    table = PartTable(spark, table_dir)
+    if batch_id is None:
+        batch_id = max(table.batches(), default=-1) + 1
+    month = F.date_format("month", "yyyy-MM-dd")
+    earlier = None
+    if table.live(batch_id):
+        touched = batch.select(F.coalesce(month, F.lit(NO_PART)).alias("part")).distinct().collect()
+        earlier = table.read([r["part"] for r in touched], batch_id)
+    merged = earlier.select(*batch.columns).unionByName(batch) if earlier is not None else batch
+    table.write(item_sales_current(merged).select(*batch.columns), batch_id, month)
     return batch_id

@@ -1,105 +1,88 @@
 """Per-branch item-pair support and lift, maintained while till lines arrive.
 
 Lines arrive in posting order: late lines can reach a receipt weeks after its
-other lines, and some lines arrive twice. The stream derives count changes
-with Spark's own stateful operators, whose state lives in the state store
-with no time cutoff:
-
-* ``dropDuplicates`` on (branch, receipt, item) passes each membership once,
-  so a repeated line changes nothing; its output is +1 for that item;
-* ``dropDuplicates`` on (branch, receipt) passes each receipt once: +1 basket;
-* a stream-stream self-join of the memberships on (branch, receipt) with
-  ``a < b`` emits every pair once, in the batch where its second item
-  arrives, however late: +1 for that pair.
-
-``foreachBatch`` then folds each batch's changes into a running snapshot of
-basket, item and pair counts (one row per key, so its size follows the
-number of distinct pairs rather than the history) and publishes the pair
-table. The state store is versioned by batch, and the snapshot for batch N
-is written under ``batch=N`` from the newest snapshot before N, so a batch
-replayed after a failure rewrites the same result: a restart neither loses
-nor double-counts lines.
+other lines, and some lines arrive twice. Three tables hold what is known:
+
+* receipts: for each batch the items that it added to a receipt, with those known
+  before if it was seen earlier, so an item of a receipt is stored once, or once
+  more when a late line joins it. Parts are ranges of receipt numbers: a batch
+  reads only the ranges its lines fall into.
+* counts: baskets of each branch, and those holding an item or a pair of items.
+* pairs: the published support and lift.
+
+A batch derives count changes from the items it adds, and rewrites counts and pairs
+of the branches it touches. Nothing expires, so late lines always find their
+receipt. Each table lists its live parts per batch (see ``parts``): a restart or a
+replay neither loses nor double-counts lines, and readers always find a whole
+table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from branchlens.sources.storage import list_dir_names
-
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-COUNTS = "counts"
-PUBLISHED = "pairs"
-COUNT_SCHEMA = "kind string, branch_id bigint, a string, b string, n bigint"
-DELTA_COLUMNS = ["kind", "branch_id", "a", "b", "n"]
-
-
-def count_changes_stream(lines: DataFrame) -> DataFrame:
-    """Streaming (kind, branch_id, a, b, n = 1) count changes from till lines."""
-    known = lines.filter(F.col("item_id").isNotNull())
-    members = known.select("branch_id", "receipt_id", F.col("item_id").cast("string").alias("item")).dropDuplicates(
-        ["branch_id", "receipt_id", "item"]
-    )
-    other = members.select(
-        F.col("branch_id").alias("o_branch"), F.col("receipt_id").alias("o_receipt"), F.col("item").alias("o_item")
-    )
-    pairs = members.join(
-        other,
-        (F.col("branch_id") == F.col("o_branch"))
-        & (F.col("receipt_id") == F.col("o_receipt"))
-        & (F.col("item") < F.col("o_item")),
-    ).select(F.lit("pair").alias("kind"), "branch_id", F.col("item").alias("a"), F.col("o_item").alias("b"))
+from branchlens.operators.baskets import baskets, pair_ratios, sorted_pairs, split_counts
+from branchlens.streaming.parts import PartTable
+
+RECEIPTS, COUNTS, PAIRS = "receipts", "counts", "pairs"
+PAIR_SCHEMA = "branch_id bigint, a string, b string, support double, lift double"
+# A range of this many receipt numbers is one part, and parts repeat after so many.
+RECEIPTS_PER_RANGE, RANGES = 1 << 20, 4096
+BRANCH_PARTS = 64
+
+
+def receipt_range() -> Column:
+    return F.pmod(F.floor(F.col("receipt_id") / RECEIPTS_PER_RANGE), F.lit(RANGES))
+
+
+def branch_part() -> Column:
+    return F.pmod(F.xxhash64("branch_id"), F.lit(BRANCH_PARTS))
+
+
+def added_items(lines: DataFrame, receipts: PartTable, batch_id: int) -> DataFrame:
+    """(branch_id, receipt_id, items, earlier): what the lines add to each receipt,
+    and what it held before."""
+    keys = ["branch_id", "receipt_id"]
+    arrived = baskets(lines)
+    known = None
+    if receipts.live(batch_id):
+        touched = lines.select(receipt_range().cast("string").alias("part")).distinct().collect()
+        known = receipts.read([r["part"] for r in touched], batch_id)
+    if known is None:
+        return arrived.withColumn("earlier", F.array().cast("array<string>"))
+    known = known.join(arrived.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.flatten(F.collect_list("items")).alias("earlier"))
+    earlier = F.coalesce("earlier", F.array().cast("array<string>"))
+    found = arrived.join(known, keys, "left").select(*keys, F.array_except("items", earlier).alias("items"), earlier.alias("earlier"))
+    return found.filter(F.size("items") > 0)
+
+
+def count_changes(added: DataFrame) -> DataFrame:
+    """(branch_id, a, b, n): baskets (a and b null), items (b null) and pairs that
+    ``added_items`` rows bring."""
     null = F.lit(None).cast("string")
-    items = members.select(F.lit("item").alias("kind"), "branch_id", F.col("item").alias("a"), null.alias("b"))
-    receipts = (
-        known.select("branch_id", "receipt_id")
-        .dropDuplicates(["branch_id", "receipt_id"])
-        .select(F.lit("basket").alias("kind"), "branch_id", null.alias("a"), null.alias("b"))
-    )
-    return pairs.unionByName(items).unionByName(receipts).withColumn("n", F.lit(1).cast("long"))
-
-
-def _snapshot_ids(spark: SparkSession, state_dir: str) -> list[int]:
-    names = list_dir_names(spark, f"{state_dir}/{COUNTS}")
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
-
-
-def pairs_from_counts(counts: DataFrame) -> DataFrame:
-    """Support and lift of every pair from basket, item and pair counts."""
-    n = counts.filter(F.col("kind") == "basket").select("branch_id", F.col("n").alias("n_baskets"))
-    items = counts.filter(F.col("kind") == "item")
-    ia = items.select("branch_id", "a", F.col("n").alias("n_a"))
-    ib = items.select("branch_id", F.col("a").alias("b"), F.col("n").alias("n_b"))
-    p = counts.filter(F.col("kind") == "pair").select("branch_id", "a", "b", F.col("n").alias("n_ab"))
-    j = p.join(ia, ["branch_id", "a"]).join(ib, ["branch_id", "b"]).join(n, "branch_id")
-    nb = F.col("n_baskets").cast("double")
-    return j.select(
-        "branch_id", "a", "b",
-        (F.col("n_ab") / nb).alias("support"),
-        (F.col("n_ab") * nb / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
-    )
-
-
-def fold_changes(spark: SparkSession, changes: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one batch of count changes into the snapshot and publish pairs."""
-    earlier = [i for i in _snapshot_ids(spark, state_dir) if i < batch_id]
-    previous = (
-        spark.read.schema(COUNT_SCHEMA).parquet(f"{state_dir}/{COUNTS}/batch={earlier[-1]}")
-        if earlier
-        else spark.createDataFrame([], COUNT_SCHEMA)
-    )
-    totals = (
-        previous.unionByName(changes.select(*DELTA_COLUMNS))
-        .groupBy("kind", "branch_id", "a", "b")
-        .agg(F.sum("n").cast("long").alias("n"))
-    )
-    path = f"{state_dir}/{COUNTS}/batch={batch_id}"
-    totals.write.mode("overwrite").parquet(path)
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(path)
-    pairs_from_counts(counts).write.mode("overwrite").parquet(f"{state_dir}/{PUBLISHED}")
+    entry = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    basket = F.when(F.size("earlier") == 0, F.array(entry(null, null))).otherwise(F.array().cast("array<struct<a:string,b:string>>"))
+    with_earlier = F.flatten(F.transform("items", lambda x: F.transform("earlier", lambda y: entry(F.least(x, y), F.greatest(x, y)))))
+    entries = F.concat(basket, F.transform("items", lambda x: entry(x, null)), sorted_pairs(F.col("items")), with_earlier)
+    return added.select("branch_id", F.explode(entries).alias("e")).groupBy("branch_id", "e.a", "e.b").agg(F.count("*").alias("n"))
+
+
+def fold_lines(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Fold one batch of till lines into the tables and publish its branches' pairs."""
+    receipts, counts, pairs = (PartTable(spark, f"{state_dir}/{n}") for n in (RECEIPTS, COUNTS, PAIRS))
+    written = receipts.write(added_items(lines, receipts, batch_id), batch_id, receipt_range(), extend=True)
+    if not written:
+        return
+    changes = count_changes(spark.read.parquet(*[f"{receipts.path}/batch={batch_id}/part={p}" for p in written]))
+    if counts.live(batch_id):
+        touched = spark.read.parquet(f"{receipts.path}/batch={batch_id}").select(branch_part().cast("string").alias("part")).distinct().collect()
+        earlier = counts.read([r["part"] for r in touched], batch_id)
+        if earlier is not None:
+            changes = changes.unionByName(earlier).groupBy("branch_id", "a", "b").agg(F.sum("n").alias("n"))
+    renewed = counts.write(changes, batch_id, branch_part())
+    pairs.write(pair_ratios(*split_counts(counts.read(renewed, batch_id + 1))), batch_id, branch_part())
 
 
 def run_receipt_pairs_stream(
@@ -114,24 +97,19 @@ def run_receipt_pairs_stream(
     """Start the stream over Parquet till-line files at ``source``.
 
     With ``available_now`` the query processes what has arrived and stops;
-    otherwise it keeps running on new files. The published pair table is at
-    ``<state_dir>/pairs``.
+    otherwise it keeps running on new files. ``published_pairs`` reads the result.
     """
-    # The state grows with every receipt ever seen, so it belongs in RocksDB
-    # (off the JVM heap, spilled to local disk and checkpointed) unless the
-    # session already chose a state store.
-    if spark.conf.get(STATE_STORE_CONF, None) is None:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = count_changes_stream(reader.parquet(source).select("branch_id", "receipt_id", "item_id"))
-    writer = changes.writeStream.foreachBatch(
-        lambda df, bid: fold_changes(df.sparkSession, df, bid, state_dir)
-    ).option("checkpointLocation", checkpoint_dir)
+    lines = reader.parquet(source).select("branch_id", "receipt_id", "item_id")
+    writer = lines.writeStream.foreachBatch(lambda df, batch_id: fold_lines(df.sparkSession, df, batch_id, state_dir))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def published_pairs(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/{PUBLISHED}")
+    """The newest complete pair table; empty before the first pair."""
+    pairs = PartTable(spark, f"{state_dir}/{PAIRS}").read()
+    return pairs if pairs is not None else spark.createDataFrame([], PAIR_SCHEMA)

@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from branchlens.operators import baskets as bk
 from branchlens.operators.bundles import item_sales_current
 from branchlens.streaming.item_sales import current_item_sales, upsert_item_sales
-from branchlens.streaming.receipt_pairs import (
-    COUNT_SCHEMA,
-    fold_changes,
-    published_pairs,
-    run_receipt_pairs_stream,
-)
+from branchlens.streaming.parts import PartTable
+from branchlens.streaming.receipt_pairs import fold_lines, published_pairs, run_receipt_pairs_stream
 from tests.compare import rows_of_spark, same_rows
 
 COLS = ["branch_id", "a", "b", "support", "lift"]
@@ -65,17 +61,33 @@ def test_late_and_repeated_lines_count_once(spark):
 
 def test_replayed_fold_is_idempotent(spark):
     state = tempfile.mkdtemp(prefix="run-")
-    c0 = spark.createDataFrame(
-        [("basket", 1, None, None, 2), ("item", 1, "A", None, 2), ("item", 1, "B", None, 1), ("pair", 1, "A", "B", 1)],
-        COUNT_SCHEMA,
-    )
-    c1 = spark.createDataFrame([("item", 1, "B", None, 1), ("pair", 1, "A", "B", 1)], COUNT_SCHEMA)
-    fold_changes(spark, c0, 0, state)
-    fold_changes(spark, c1, 1, state)
-    once = rows_of_spark(published_pairs(spark, state), COLS)
-    fold_changes(spark, c1, 1, state)  # replay after a failure
-    again = rows_of_spark(published_pairs(spark, state), COLS)
-    assert once == again == [(1, "A", "B", 1.0, 1.0)]
+    lines = lambda rows: spark.createDataFrame(rows, "branch_id bigint, receipt_id bigint, item_id string")
+    fold_lines(spark, lines([(1, 1, "A"), (1, 2, "A"), (1, 2, "B"), (2, 9, "A")]), 0, state)
+    second = lines([(1, 1, "B"), (1, 1, "A"), (1, 1, "C")])
+    once = None
+    for _ in range(2):  # the second time is a replay after a failure
+        fold_lines(spark, second, 1, state)
+        found = sorted(rows_of_spark(published_pairs(spark, state), COLS))
+        assert once in (None, found)
+        once = found
+    assert once == [(1, "A", "B", 1.0, 1.0), (1, "A", "C", 0.5, 1.0), (1, "B", "C", 0.5, 1.0)]
+    # The late lines add two items to their receipt; the known one is not stored again.
+    added = spark.read.parquet(os.path.join(state, "receipts", "batch=1")).collect()
+    assert [(sorted(r["items"]), r["earlier"]) for r in added] == [(["B", "C"], ["A"])]
+
+
+def test_readers_find_whole_tables_while_a_batch_is_written(spark):
+    table = PartTable(spark, tempfile.mkdtemp(prefix="run-"))
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "n long")
+    table.write(rows(1, 2, 3), 0, F.col("n") % 2)
+    # What a batch leaves that was cut off before its manifest.
+    rows(9).write.parquet(f"{table.path}/batch=1/part=1")
+    assert sorted(r["n"] for r in table.read().collect()) == [1, 2, 3]
+    table.write(rows(5), 1, F.col("n") % 2)
+    assert sorted(r["n"] for r in table.read().collect()) == [2, 5]
+    table.write(rows(7), 2, F.col("n") % 2, extend=True)
+    assert sorted(r["n"] for r in table.read().collect()) == [2, 5, 7]
+    assert sorted(r["n"] for r in table.read(["1"], before=2).collect()) == [5]
 
 
 def test_item_sales_upsert_is_order_independent(spark, data_root):
