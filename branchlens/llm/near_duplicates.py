@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.llm.components import connected
@@ -28,7 +28,9 @@ from branchlens.llm.textarrays import SPACED_WORD, Words, mix, pieces, shingle_s
 WORDS = 5
 COMMON = 0.001  # share of all documents from which a shingle counts as common
 PART_SIGNATURES = 1 << 20
-SKETCH = ", ".join(f"s{i} long" for i in range(8))
+SKETCH = ", ".join(f"s{i} long" for i in range(8)) + ", wide array<bigint>"
+# Sets from this size on also have a sketch that grows with them.
+LARGE = 512
 U = np.uint64
 
 
@@ -104,6 +106,32 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(shingles: np.ndarray) -> np.ndarray | None:
+    """Parities of a large set in one to two bits per shingle. The two halves of a
+    sketch joined by XOR are the sketch of half the length."""
+    if len(shingles) < LARGE:
+        return None
+    bits = 64 << (len(shingles) // 64).bit_length()
+    odd = np.bincount((shingles & U(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_alike(a: str, b: str) -> Column:
+    """False only for two sets, given by the prefixes of their ``facts`` columns,
+    that sizes or sketches prove to share too little."""
+    x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
+    most = x("n") + y("n")  # over seven: the most shingles that only one of them has
+    apart = sum((F.bit_count(x(f"s{i}").bitwiseXOR(y(f"s{i}"))) for i in range(8)), F.lit(0))
+    words = F.least(F.size(x("wide")), F.size(y("wide")))
+    part = lambda c, i: F.get(c, i).bitwiseXOR(F.coalesce(F.get(c, i + words), F.lit(0).cast("long")))
+    wide = F.aggregate(
+        F.sequence(F.lit(0), words - 1), F.lit(0),
+        lambda n, i: n + F.bit_count(part(x("wide"), i).bitwiseXOR(part(y("wide"), i))),
+    )
+    large = x("wide").isNotNull() & y("wide").isNotNull()
+    return (4 * F.least(x("n"), y("n")) >= 3 * F.greatest(x("n"), y("n"))) & (7 * apart <= most) & F.when(large, 7 * wide <= most).otherwise(True)
+
+
 def text_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     """(first row, shingle sets) of the texts, piece by piece."""
     for begin, _, data, offsets in pieces(texts):
@@ -118,6 +146,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
                 "node": np.array([fingerprint(s) for s in sets], dtype=np.int64),
                 **{f"s{i}": column for i, column in enumerate(np.array([parity_sketch(s) for s in sets]).T.copy())},
+                "wide": pa.array([wide_sketch(s) for s in sets], pa.list_(pa.int64())),
             })
 
 
@@ -206,8 +235,9 @@ def _repeated(sorted_keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole texts are similar enough."""
+def verified(pairs: DataFrame, facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole texts are similar enough. Only texts
+    that take part in a pair are looked up."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,6 +251,9 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 good[i] = 100 * common >= 75 * (len(both) - common)
             yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(good)), batch["b"].filter(pa.array(good))], names=["a", "b"])
 
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    first = settle(facts.join(used, "node").select("node", "one.*"), "first")
+    texts = settle(rows.join(first, ["doc_id", "text_hash"]).select("node", "text"), "texts").dropDuplicates(["node"])
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -244,11 +277,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = shared_segments(rows, common_shingles(rows, total["docs"]), parts)
     members = settle(groups.select(F.xxhash64("nodes").alias("group"), F.explode("nodes").alias("node")), "members")
 
-    # One text for every set that shares a signature with another.
-    wanted = members.select("node").distinct()
+    # What is known of every set that shares a signature with another.
     earliest = F.min(F.struct("doc_id", "text_hash")).alias("one")
-    first = known.filter("n_shingles > 0").groupBy("node").agg(earliest).join(wanted, "node").select("node", "one.*")
-    texts = settle(rows.join(first, ["doc_id", "text_hash"]).select("node", "text"), "texts").dropDuplicates(["node"])
+    marks = [F.first(c).alias(c) for c in (*(f"s{i}" for i in range(8)), "wide")]
+    shared = known.filter("n_shingles > 0").join(members.select("node").distinct(), "node", "left_semi")
+    facts = settle(shared.groupBy("node").agg(F.first("n_shingles").alias("n"), *marks, earliest), "facts")
+    side = lambda name: facts.select(F.col("node").alias(name), F.struct("n", *(f"s{i}" for i in range(8)), "wide").alias(f"of_{name}"))
 
     # First each set against the most connected one of its groups: the text that
     # copies were made from shares more with each of them than they do in pairs.
@@ -256,25 +290,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     centre = members.join(degree, "node").groupBy("group").agg(F.max(F.struct("degree", "node")).alias("top"))
     near = members.join(centre, "group").filter(F.col("top.node") != F.col("node"))
     tried = near.groupBy("node").agg(F.max("top").alias("top"))
-    tried = settle(tried.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct(), "tried")
-    links = settle(verified(tried, texts), "links")
+    tried = tried.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct()
+    tried = settle(tried.join(side("a"), "a").join(side("b"), "b").filter(may_be_alike("of_a", "of_b")).select("a", "b"), "tried")
+    links = settle(verified(tried, facts, rows), "links")
     roots = connected(links)
 
-    # Then all other pairs of a group that links do not join yet, unless sizes or
-    # sketches rule them out.
-    facts = known.groupBy("node").agg(F.first("n_shingles").alias("n"), *(F.first(f"s{i}").alias(f"s{i}") for i in range(8)))
+    # Then all other pairs of a group that links do not join yet.
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("group").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y").select("group")
-    open_ = settle(placed.join(mixed, "group").join(facts, "node"), "open")
+    open_ = placed.join(mixed, "group").join(facts.drop("one"), "node")
     x, y = open_.alias("x"), open_.alias("y")
-    apart = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(8)), F.lit(0))
-    possible = (
-        (F.col("x.group") == F.col("y.group")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-        & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")) & (7 * apart <= F.col("x.n") + F.col("y.n"))
-    )
-    rest = x.join(y, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    unlinked = (F.col("x.group") == F.col("y.group")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+    rest = x.join(y, unlinked & may_be_alike("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     rest = settle(rest.join(tried, ["a", "b"], "left_anti"), "rest")
-    more = settle(verified(rest, texts), "more")
+    more = settle(verified(rest, facts, rows), "more")
     if not more.isEmpty():
         roots = connected(links.union(more))
 

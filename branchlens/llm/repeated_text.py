@@ -1,12 +1,12 @@
 """Removing passages that occur earlier in the corpus, byte for byte.
 
-A byte goes when a string of ``span`` bytes around it starts earlier as well.
-Such strings are compared by 64-bit hashes; suffixes are never put in text
-order. Only places where a repeat is possible are looked at: positions of a
-difference cover are sampled in every text, and for any two equal strings some
-sample lies at the same place in both. Samples that occur once rule out the
-strings around them; the strings around the others are spread over buckets by
-their hash and grouped there, earliest document first.
+A byte goes when a string of ``span`` bytes around it starts earlier as well. The
+places where texts can agree for that long are sorted like a suffix array, one
+bucket at a time. Positions of a difference cover are sampled in every text: for any
+two equal strings some sample lies at the same place in both. Samples that occur
+once rule out the suffixes around them. The others are dealt to buckets by their
+smallest sample and put in text order there: long ties are settled by the ranks of
+the bytes further on, so equal strings, and only those, end up with one rank.
 """
 
 from __future__ import annotations
@@ -38,20 +38,63 @@ def string_hashes(data: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
     power, length = _BYTES[data], 1
     out = [(np.zeros(len(data), dtype=U), 0) for _ in sizes]
 
-    def after(a: np.ndarray, b: np.ndarray, skip: int) -> np.ndarray:
-        joined = a * U(pow(_STEP, skip + 1, 1 << 64))
-        joined[: len(a) - skip] += b[skip:]
+    def after(a: np.ndarray, size_a: int, b: np.ndarray, size_b: int) -> np.ndarray:
+        joined = a * U(pow(_STEP, size_b, 1 << 64))
+        joined[: len(a) - size_a] += b[size_a:]
         return joined
 
     while length <= max(sizes):
         for i, size in enumerate(sizes):
             if size & length:
                 have, done = out[i]
-                out[i] = (after(have, power, done) if done else power, done + length)
-        power, length = after(power, power, length), length * 2
+                out[i] = (after(have, done, power, length) if done else power, done + length)
+        power, length = after(power, length, power, length), length * 2
     return [mix(h) for h, _ in out]
 
 
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the different keys, from 0."""
+    order = np.argsort(keys)
+    new = np.zeros(len(keys), dtype=U)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    ranks = np.empty(len(keys), dtype=U)
+    ranks[order] = np.cumsum(new, dtype=U)
+    return ranks
+
+
+def string_ranks(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Ranks in byte order of the strings of ``size`` bytes that start at ``at``.
+
+    All positions are ranked by 8, 16, 32 ... bytes: two strings that tie in their
+    first half are told apart by the ranks where it ends.
+    """
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    width = min(8, size)
+    first = np.ndarray((len(data),), ">u8", buffer=padded, strides=(1,)).astype(U) >> U(64 - 8 * width)
+    ranks = dense_ranks(first)
+    while width * 2 < size:
+        further = np.zeros(len(data), dtype=U)
+        further[: len(data) - width] = ranks[width:]
+        ranks, width = dense_ranks(ranks << U(32) | further), width * 2
+    return dense_ranks(ranks[at] << U(32) | ranks[at + size - width])
+
+
+def agree(data: np.ndarray, at: np.ndarray, other: np.ndarray, span: int) -> np.ndarray:
+    """Whether the ``span`` bytes from ``at`` and from ``other`` are surely equal.
+
+    Neighbouring strings share most bytes, so a run of them needs one whole
+    comparison, at its end; runs with any difference count as different.
+    """
+    if not len(at):
+        return np.zeros(0, dtype=bool)
+    follows = (np.diff(at) == 1) & (np.diff(other) == 1)
+    begins, ends = np.flatnonzero(np.append(True, ~follows)), np.flatnonzero(np.append(~follows, True))
+    same = data[at] == data[other]
+    for i in range(1, span):
+        same[ends] &= data[at[ends] + i] == data[other[ends] + i]
+    return np.repeat(np.logical_and.reduceat(same, begins), ends - begins + 1)
+
+
 def texts_of(column: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(rows, bytes, offsets) of the chosen texts, about a megabyte at a time."""
     for begin, end, data, offsets in pieces(column.take(pa.array(rows)), PIECE):
@@ -172,15 +215,15 @@ def repeated_samples(texts: DataFrame, buckets: int, span: int) -> DataFrame:
     return blocks.repartition(buckets, "bucket").mapInArrow(meet, "node long, samples binary")
 
 
-def strings_of(row: dict, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(node, document, start, hash) of every string in a row of text runs."""
-    length, data = np.frombuffer(row["length"], np.uint16).astype(np.int64), np.frombuffer(row["texts"], np.uint8)
+def strings_of(rows: list[dict], span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(node, document, start, rank) of every string in a bucket's text runs."""
+    column = lambda name, kind: np.concatenate([np.frombuffer(row[name], kind) for row in rows])
+    length, data = column("length", np.uint32).astype(np.int64), column("texts", np.uint8)
     each = length - span + 1
     run = np.repeat(np.arange(len(length)), each)
     within = np.arange(len(run)) - np.repeat(np.cumsum(each) - each, each)
-    key = string_hashes(data, [span])[0][(np.cumsum(length) - length)[run] + within]
-    node, doc = np.frombuffer(row["nodes"], np.int64)[run], np.frombuffer(row["docs"], np.int64)[run]
-    return node, doc, np.frombuffer(row["start"], np.uint32)[run] + within.astype(np.uint32), key
+    rank = string_ranks(data, (np.cumsum(length) - length)[run] + within, span)
+    return column("nodes", np.int64)[run], column("docs", np.int64)[run], column("start", np.uint32)[run] + within.astype(np.uint32), rank
 
 
 def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
@@ -204,8 +247,14 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
                 if len(starts):
                     found.append((rows, data, offsets, starts, anchors(starts, short), full[starts]))
             keys = np.concatenate([f[-1] for f in found] or [np.zeros(0, U)])
-            first = np.zeros(len(keys), dtype=bool)
-            first[np.unique(keys, return_index=True)[1]] = True
+            head, same = np.unique(keys, return_index=True, return_inverse=True)[1:]
+            head, first = head[same], np.ones(len(keys), dtype=bool)
+            if found:
+                # Equal hashes only suggest equal strings; their bytes decide.
+                data = np.concatenate([f[1] for f in found])
+                at = np.concatenate([f[3] + base for f, base in zip(found, np.cumsum([0, *(len(f[1]) for f in found)]))])
+                again = np.flatnonzero(head != np.arange(len(keys)))
+                first[again] = ~agree(data, at[again], at[head[again]], span)
             late, done = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))], 0
             for rows, data, offsets, starts, anchor, _ in found:
                 new = first[done : done + len(starts)]
@@ -223,7 +272,7 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
                 ends = np.concatenate(([0], np.cumsum(length)))
                 strings = data[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
                 packed = {
-                    "nodes": nodes[rows[text]], "docs": docs[rows[text]], "start": (begin - offsets[text]).astype(np.uint32), "length": length.astype(np.uint16),
+                    "nodes": nodes[rows[text]], "docs": docs[rows[text]], "start": (begin - offsets[text]).astype(np.uint32), "length": length.astype(np.uint32),
                 }
                 columns = [pa.array([x[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary()) for x in packed.values()]
                 texts = pa.array([strings[ends[i] : ends[j]].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())
@@ -242,8 +291,8 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
                     part = rows[i : i + 10_000]
                     yield pa.RecordBatch.from_arrays([pa.array([r["node"] for r in part]), pa.array([r["start"] for r in part], pa.binary())], names=["node", "starts"])
                 continue
-            node, doc, start, key = map(np.concatenate, zip(*(strings_of(row, span) for row in rows)))
-            order = np.argsort(key, kind="stable")
+            node, doc, start, key = strings_of(rows, span)
+            order = np.argsort(key)
             same = key[order][1:] == key[order][:-1]
             again = np.zeros(len(key), dtype=bool)
             again[order[1:][same]] = again[order[:-1][same]] = True

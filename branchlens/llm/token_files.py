@@ -123,8 +123,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["part", "doc_id", "start", "n_tokens", "ids"])
 
     segments = spark.read.schema(SEGMENT).parquet(path)
-    # One row per written file: the ids in the files before it.
+    # One row per written file, so few that they go to the ids: the ids in the
+    # files before it.
     files = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = files.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
-    found = segments.mapInArrow(decode, DOCUMENT).join(before, "part")
+    found = segments.mapInArrow(decode, DOCUMENT).join(F.broadcast(before), "part")
     return found.select("doc_id", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids")

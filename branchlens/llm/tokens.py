@@ -37,6 +37,7 @@ class WordEncoder:
             raise ValueError(f"{path} is no word tokenizer: its ids depend on white space")
         self.ignores_case = ids("AB") == ids("ab")
         self.control = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cuts: dict[str, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -68,11 +69,20 @@ class WordEncoder:
                 self.ends.frombytes((last + 1 + len(self.ids)).tobytes())
                 self.ids.extend(coded.ids)
 
+    def _cuts(self, end: str) -> bool:
+        """Whether the tokenizer always cuts between a letter and the stop after it.
+        It may not where normalising leaves a mark behind the letter."""
+        known = self.cuts.get(end)
+        if known is None:
+            ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+            known = self.cuts[end] = ids(end) == ids(end[0]) + ids(end[1])
+        return known
+
     def _find(self, words: list[str]) -> np.ndarray:
         slots = self.slots
         new = [w for w in words if w not in slots]
         # "word," is "word" and ",": most strings with a stop need no encoding.
-        stopped = [w for w in new if w and w[-1] in _STOPS and w[:-1].isalpha()]
+        stopped = [w for w in new if w and w[-1] in _STOPS and w[:-1].isalpha() and self._cuts(w[-2:])]
         whole = set(new).difference(stopped).union(w[:-1] for w in stopped).union(_STOPS)
         self._learn([w for w in whole if w not in slots])
         for w in stopped:

@@ -15,7 +15,7 @@ from branchlens.llm.contamination import find_passages
 from branchlens.llm.language_id import identify, learn_filters
 from branchlens.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from branchlens.llm.packing import cutting_patterns, pack_sequences
-from branchlens.llm.repeated_text import COVER, PERIOD, remove_repeats, without_repeats
+from branchlens.llm.repeated_text import COVER, PERIOD, remove_repeats, string_ranks, without_repeats
 from branchlens.llm.token_files import pack, read_tokens, unpack, write_tokens
 from branchlens.llm.toxicity import learn_examples, score_toxicity
 
@@ -81,9 +81,10 @@ def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER.tolist() for b in COVER.tolist()} == set(range(PERIOD))
 
 
-def test_repeats_equal_a_scan_of_all_strings(docs, rows, empty):
+def plain_repeats(rows):
+    """What a scan that remembers every string of 100 bytes removes."""
     seen, want = set(), {}
-    for key, text in sorted({(-1 if k is None else k, t or "") for k, t, _ in rows}):
+    for key, text in sorted({(-1 if k is None else k, t or "") for k, t, *_ in rows}):
         data = text.encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 99):
@@ -92,14 +93,41 @@ def test_repeats_equal_a_scan_of_all_strings(docs, rows, empty):
             seen.add(data[i : i + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[key] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest())
-    found = remove_repeats(docs).collect()
+    return want
+
+
+def assert_repeats(docs, rows):
+    want, found = plain_repeats(rows), remove_repeats(docs).collect()
     assert len(found) == len(rows)
     for r in found:
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == want[-1 if r["doc_id"] is None else r["doc_id"]]
+
+
+def test_repeats_equal_a_scan_of_all_strings(docs, rows, empty):
+    assert_repeats(docs, rows)
     assert without_repeats(docs).columns == docs.columns
     assert remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_near_copies_with_swapped_digits_keep_what_differs(spark, parts):
+    # Made-up invoices and log lines that differ in a few digits only.
+    invoice = "Invoice {} of the made-up company, due within thirty days. Please quote the number {} when you pay, and keep this letter with your records for ten years."
+    rows = [(i, invoice.format(n, n)) for i, n in enumerate((1021, 1201, 1012, 2101, 1021))]
+    log = "".join(f"{i:07d} ok\n" for i in range(8000))
+    rows += [(10, log), (11, "x" + log), (12, log[:70_000] + "!" + log[5:50])]
+    assert_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts, "doc_id"), rows)
+
+
+def test_ranks_follow_byte_order():
+    data = np.frombuffer(random.Random(2).randbytes(60) * 20 + b"ab" * 200, np.uint8) % 3
+    for size in (3, 8, 17, 100):
+        at = np.arange(0, len(data) - size, 2)
+        strings = [data[i : i + size].tobytes() for i in at]
+        places = {s: n for n, s in enumerate(sorted(set(strings)))}
+        assert string_ranks(data, at, size).tolist() == [places[s] for s in strings]
+
+
 def test_passages_equal_a_scan_of_all_windows(spark, docs, rows, empty):
     items = [(1, " ".join(rows[3][1].split()[20:50])), (2, rows[0][1]), (2, rows[0][1]), (10, None), (11, "..."), (12, " ".join(rows[4][1].split()[:13]))]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
