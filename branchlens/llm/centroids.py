@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.storage import settle
 
 
@@ -93,7 +94,7 @@ def moved(vectors: DataFrame, centroids: Centroids) -> Centroids:
         some = np.flatnonzero(sizes)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(list(sums[some]), pa.list_(pa.int64())), pa.array(sizes[some])], names=["cluster", "sums", "n"])
 
-    parts = vectors.select("v").mapInArrow(add, "cluster long, sums array<long>, n long")
+    parts = vectors.select("v").mapInArrow(tidy(add), "cluster long, sums array<long>, n long")
     exact = lambda c: F.sum(F.col(c).cast("decimal(38,0)")).alias(c)
     totals = parts.select("cluster", "n", F.posexplode("sums").alias("axis", "value")).groupBy("cluster", "axis").agg(exact("value"), exact("n"))
     places = centroids.places.copy()
@@ -128,4 +129,4 @@ def cluster_vectors(
             cluster, distance = centroids.nearest(_points(batch, dim))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(cluster.astype(np.int32)), pa.array(distance)], names=["id", "cluster", "distance"])
 
-    return points.mapInArrow(assign, "id long, cluster int, distance long"), centroids.places
+    return points.mapInArrow(tidy(assign), "id long, cluster int, distance long"), centroids.places

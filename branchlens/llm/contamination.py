@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.batches import add_columns
+from branchlens.llm.batches import add_columns, tidy
 from branchlens.llm.storage import settle
 from branchlens.llm.textarrays import ALNUM_WORD, Words, pieces, run_hashes
 
@@ -88,7 +88,7 @@ def shingle_counts(docs: DataFrame, items: Items) -> dict[int, tuple[np.ndarray,
             some = np.flatnonzero(n)
             yield pa.RecordBatch.from_pydict({"size": np.full(len(some), size, np.int32), "at": some, "n": n[some]})
 
-    parts = docs.mapInArrow(count, "size int, at long, n long").groupBy("size", "at").agg(F.sum("n").alias("n")).toPandas()
+    parts = docs.mapInArrow(tidy(count), "size int, at long, n long").groupBy("size", "at").agg(F.sum("n").alias("n")).toPandas()
     counts = {size: np.zeros(len(k), np.int64) for size, k in keys.items()}
     for size, rows in parts.groupby("size"):
         counts[size][rows["at"].to_numpy()] = rows["n"].to_numpy()

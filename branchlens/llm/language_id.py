@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.batches import add_columns
+from branchlens.llm.batches import add_columns, tidy
 from branchlens.llm.textarrays import LOWER, pieces, mix
 
 GRAM = 5  # bytes
@@ -107,7 +107,7 @@ def learn_filters(labelled: DataFrame, lang_col: str = "lang", text_col: str = "
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(gram), "gram": gram.view(np.int64), "n": n})
 
     texts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(key).alias("n")).collect()}
-    found = rows.distinct().mapInArrow(count_texts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    found = rows.distinct().mapInArrow(tidy(count_texts), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     least = by_language({lang: max(1.0, share * n) for lang, n in texts.items()})
     kept = found.filter(F.col("n") >= least).select("lang", "gram").toArrow().to_pandas()
     by_lang = {lang: g["gram"].to_numpy().view(np.uint64) for lang, g in kept.groupby("lang")} if len(kept) else {}

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.components import connected
 from branchlens.llm.storage import settle
 from branchlens.llm.textarrays import SPACED_WORD, Words, mix, pieces, shingle_sets
@@ -161,7 +162,7 @@ def common_shingles(texts: DataFrame, documents: int) -> np.ndarray:
                 often = n >= max(2, COMMON * len(sets))
                 yield pa.RecordBatch.from_pydict({"shingle": shingle[often].view(np.int64), "n": n[often]})
 
-    found = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(tidy(count), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     kept = found.filter(F.col("n") >= max(10, int(COMMON * documents))).select("shingle").toPandas()
     return np.sort(kept["shingle"].to_numpy(dtype=np.int64).view(U))
 
@@ -223,8 +224,8 @@ def shared_segments(texts: DataFrame, common: np.ndarray, parts: int) -> DataFra
         for i in range(0, len(groups), 10_000):
             yield pa.RecordBatch.from_pydict({"nodes": pa.array(groups[i : i + 10_000], pa.list_(pa.int64()))})
 
-    blocks = texts.select("text").mapInArrow(index, "part int, nodes binary, counts binary, low binary, high binary")
-    return blocks.repartition(parts, "part").mapInArrow(meet, "nodes array<bigint>").distinct()
+    blocks = texts.select("text").mapInArrow(tidy(index), "part int, nodes binary, counts binary, low binary, high binary")
+    return blocks.repartition(parts, "part").mapInArrow(tidy(meet), "nodes array<bigint>").distinct()
 
 
 def _repeated(sorted_keys: np.ndarray) -> np.ndarray:
@@ -256,7 +257,7 @@ def verified(pairs: DataFrame, facts: DataFrame, rows: DataFrame) -> DataFrame:
     texts = settle(rows.join(first, ["doc_id", "text_hash"]).select("node", "text"), "texts").dropDuplicates(["node"])
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(tidy(compare), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -271,7 +272,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     least = -(2**63)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    known = settle(rows.mapInArrow(_describe, f"doc_id long, text_hash long, n_shingles long, node long, {SKETCH}"), "sets")
+    known = settle(rows.mapInArrow(tidy(_describe), f"doc_id long, text_hash long, n_shingles long, node long, {SKETCH}"), "sets")
     total = known.agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles")).first()
     parts = max(256, (total["shingles"] or 0) // PART_SIGNATURES)
     groups = shared_segments(rows, common_shingles(rows, total["docs"]), parts)

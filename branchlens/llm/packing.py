@@ -19,12 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.storage import settle
 from branchlens.llm.textarrays import pieces
 from branchlens.llm.tokens import encoder
 
 CLASSES = 256
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size int, part int, place long"
+# Pieces of up to a sixteenth of a sequence are joined until they fill an eighth.
+SHORT, JOINED = 16, 8
+PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, size int, part int, place long, within int"
 
 
 def best_pattern(prices: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -90,9 +93,21 @@ def cutting_patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
     return out
 
 
+def join_short(length: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """(unit, place within it) of every piece: short pieces that follow each other
+    share a unit, others are units of their own."""
+    short = length <= room // SHORT
+    filled = (np.cumsum(np.where(short, length, 0)) - 1) // max(room // JOINED, 1)
+    new = np.ones(len(length), dtype=bool)
+    new[1:] = ~short[1:] | ~short[:-1] | (filled[1:] != filled[:-1])
+    begins = np.flatnonzero(new)
+    unit = np.cumsum(new) - 1
+    return unit, np.arange(len(length)) - begins[unit]
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per piece with its size class and its place among the pieces of
-    that class in the same part of the data."""
+    """One row per piece with the size class of its unit, that unit's place among
+    those of its class in the same part of the data, and its own place within."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(CLASSES + 1, dtype=np.int64)
@@ -106,7 +121,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int, id_co
                 length = np.minimum(total[doc] - start, room)
                 data, at = memoryview(ids.astype("<u4").view(np.uint8)), (bounds[doc] + start) * 4
                 crc = [zlib.crc32(data[a : a + n]) for a, n in zip(at.tolist(), (length * 4).tolist())]
-                size = -(-length * CLASSES // room)
+                unit, within = join_short(length, room)
+                size = -(-np.bincount(unit, weights=length).astype(np.int64) * CLASSES // room)
                 order = np.argsort(size, kind="stable")
                 place = np.empty(len(size), dtype=np.int64)
                 place[order] = np.arange(len(size)) - np.searchsorted(size[order], size[order])
@@ -114,11 +130,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, room: int, id_co
                 seen += np.bincount(size, minlength=CLASSES + 1)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(first, end - first).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(crc, pa.int64()),
-                    pa.array(total[doc]), pa.array(size.astype(np.int32)), pa.array(np.full(len(doc), part, np.int32)), pa.array(place),
-                ], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "part", "place"])
+                    pa.array(total[doc]), pa.array(size[unit].astype(np.int32)), pa.array(np.full(len(doc), part, np.int32)), pa.array(place[unit]),
+                    pa.array(within.astype(np.int32)),
+                ], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "size", "part", "place", "within"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(cut, PIECE)
+    return rows.mapInArrow(tidy(cut), PIECE)
 
 
 def pack_sequences(
@@ -128,12 +145,13 @@ def pack_sequences(
     every piece of every document, in sequences of at most ``room`` tokens.
 
     A null or empty text is its end id alone. Repeated ids are documents of
-    their own. An empty table gives no pieces. Lengths are rounded up to 1/256
-    of a sequence for the patterns, which is all the padding they plan.
+    their own. An empty table gives no pieces. Short documents are joined first;
+    lengths are then rounded up to 1/256 of a sequence for the patterns, which is
+    all the padding they plan.
     """
     spark = docs.sparkSession
     cut = settle(cut_documents(docs, tokenizer, end_id, room, id_col, text_col), "pieces")
-    counts = cut.groupBy("size", "part").agg(F.count("*").alias("n"))
+    counts = cut.filter("within = 0").groupBy("size", "part").agg(F.count("*").alias("n"))
     demand = np.zeros(CLASSES, dtype=np.int64)
     for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect():
         demand[row["size"] - 1] = row["n"]
@@ -150,6 +168,6 @@ def pack_sequences(
     # The plan has at most 256 sizes for each of a few hundred patterns.
     dealt = ranked.join(F.broadcast(plan), "size").filter((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     dealt = dealt.withColumn("sequence_id", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each")))
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "within").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(before), F.lit(0))
     return dealt.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset.alias("offset"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.storage import settle
 from branchlens.llm.textarrays import mix, pieces
 
@@ -211,8 +212,8 @@ def repeated_samples(texts: DataFrame, buckets: int, span: int) -> DataFrame:
             found.append((node[count[place] > 1], key[count[place] > 1]))
         yield by_node(np.concatenate([n for n, _ in found]), np.concatenate([k for _, k in found]), "samples")
 
-    blocks = texts.select("node", "text").mapInArrow(sample, "bucket int, nodes binary, owner binary, key binary")
-    return blocks.repartition(buckets, "bucket").mapInArrow(meet, "node long, samples binary")
+    blocks = texts.select("node", "text").mapInArrow(tidy(sample), "bucket int, nodes binary, owner binary, key binary")
+    return blocks.repartition(buckets, "bucket").mapInArrow(tidy(meet), "node long, samples binary")
 
 
 def strings_of(rows: list[dict], span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -304,9 +305,9 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
             late.append((node[later], start[later]))
         yield by_node(np.concatenate([n for n, _ in late]), np.concatenate([s for _, s in late]), "starts")
 
-    blocks = texts.mapInArrow(spread, "bucket int, node long, nodes binary, docs binary, start binary, length binary, texts binary")
+    blocks = texts.mapInArrow(tidy(spread), "bucket int, node long, nodes binary, docs binary, start binary, length binary, texts binary")
     salted = F.when(F.col("bucket") < 0, F.pmod("node", F.lit(buckets))).otherwise(F.col("bucket"))
-    return blocks.repartition(buckets, salted).mapInArrow(meet, "node long, starts binary")
+    return blocks.repartition(buckets, salted).mapInArrow(tidy(meet), "node long, starts binary")
 
 
 PARTS = ["bucket", "node", "nodes", "docs", "start", "length", "texts"]
@@ -337,7 +338,7 @@ def cut_texts(texts: DataFrame, span: int, keep_text: bool) -> DataFrame:
                 names=["node", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    return texts.select("node", "text", "starts").mapInArrow(cut, "node long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    return texts.select("node", "text", "starts").mapInArrow(tidy(cut), "node long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", span: int = SPAN, keep_text: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.storage import settle
 from branchlens.sources.storage import shared_work_dir
 
@@ -71,7 +72,7 @@ def _meet(rows: DataFrame, starts: np.ndarray) -> DataFrame:
                 names=["bucket", "key", "digest", "text", "keep_id", "n"],
             )
 
-    return rows.mapInArrow(run, "bucket int, key long, digest binary, text string, keep_id long, n long")
+    return rows.mapInArrow(tidy(run), "bucket int, key long, digest binary, text string, keep_id long, n long")
 
 
 def index_texts(rows: DataFrame, path: str, capacity: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.textarrays import pieces
 from branchlens.llm.tokens import encoder
 
@@ -101,7 +102,7 @@ def write_tokens(
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, SEGMENT).write.option("compression", "none").parquet(path)
+    ordered.mapInArrow(tidy(encode), SEGMENT).write.option("compression", "none").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -127,5 +128,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # files before it.
     files = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = files.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
-    found = segments.mapInArrow(decode, DOCUMENT).join(F.broadcast(before), "part")
+    found = segments.mapInArrow(tidy(decode), DOCUMENT).join(F.broadcast(before), "part")
     return found.select("doc_id", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.batches import add_columns
+from branchlens.llm.batches import add_columns, tidy
 from branchlens.llm.textarrays import ALNUM_WORD, Words, mix, pieces
 
 BLOCK = 64
@@ -134,7 +134,7 @@ def learn_examples(
                 })
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, label int, terms array<bigint>, counts array<bigint>"
-    sample = rows.filter(keep).mapInArrow(count, schema).toPandas().sort_values(["label", "id"], ignore_index=True)
+    sample = rows.filter(keep).mapInArrow(tidy(count), schema).toPandas().sort_values(["label", "id"], ignore_index=True)
     labels = sample["label"].to_numpy(dtype=np.int64)
     each = sample["terms"].map(len).to_numpy(dtype=np.int64)
     join = lambda name: np.concatenate([np.zeros(0, np.int64), *sample[name]]).astype(np.int64)

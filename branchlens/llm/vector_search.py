@@ -1,10 +1,11 @@
 """Exact nearest neighbours by inner product, as a block matrix join.
 
-Vectors are packed into tiles. Every query tile meets every candidate tile in
-one row of a join, where a product of int8-quantised vectors gives each inner
-product with a proven error bound. Only pairs whose upper bound reaches the
-query's k-th best lower bound are computed again in double precision, and the
-per-tile winners of a query are merged over all tiles in two steps.
+Candidates are dealt to a fixed number of shares and queries to groups; every group
+meets every share in one task, which holds the group and reads the share tile by
+tile. A product of int8-quantised tiles gives each inner product with a proven error
+bound. Only pairs whose upper bound reaches the query's k-th best so far are computed
+again in double precision. A task keeps the k best of each query, and those of all
+shares are merged at the end.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.storage import settle
 
 TILE_ROWS = 4096
 QUERY_ROWS = 512
-RESULT = "share int, query_id long, vec_id long, score double"
+SHARES = 16
+GROUP_QUERIES = 1 << 15
 
 
 def usable(vectors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -34,21 +37,6 @@ def usable(vectors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     )
 
 
-def _tiles(rows: DataFrame, count: int) -> DataFrame:
-    """Packed tiles (tile, ids, vectors) of about equal size; ids decide the tile."""
-    def pack(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in groups:
-            for (dim, tile), g in part.groupby(["dim", "tile"]):
-                yield pd.DataFrame({
-                    "dim": [dim], "tile": [tile],
-                    "ids": [g["id"].to_numpy(np.int64).tobytes()],
-                    "vectors": [np.stack(g["v"].to_numpy()).astype(np.float64).tobytes()],
-                })
-
-    keyed = rows.select("id", "v", F.size("v").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("tile"))
-    return keyed.repartition("dim", "tile").mapInPandas(pack, "dim int, tile int, ids binary, vectors binary")
-
-
 def quantise(m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """int8 codes, a scale per row and each row's largest rounding error."""
     scale = np.abs(m).max(axis=1) / 127.0
@@ -58,9 +46,10 @@ def quantise(m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes.astype(np.int8), scale, error
 
 
-def tile_top(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of one tile for each query: exact scores, ties to
-    the smaller id, a query's own row left out."""
+def tile_top(query_ids, queries, ids, vectors, k: int, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, id, score) of the k best candidates of one tile for each query, by its
+    place: exact scores, ties to the smaller id, a query's own row left out.
+    Candidates that score less than what a query has ``reached`` may be missing."""
     qc, qs, qe = quantise(queries)
     vc, vs, ve = quantise(vectors)
     # float32 products of int8 codes are exact below 2**24, float64 beyond that.
@@ -75,13 +64,45 @@ def tile_top(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray, np.n
         floor = np.partition(low, len(ids) - k, axis=1)[:, len(ids) - k]
     else:
         floor = np.full(len(query_ids), -np.inf)
-    qi, vi = np.nonzero((near + slack >= floor[:, None]) & ~own)
+    qi, vi = np.nonzero((near + slack >= np.maximum(floor, reached)[:, None]) & ~own)
     exact = (queries[qi] * vectors[vi]).sum(axis=1)
-    order = np.lexsort((ids[vi], -exact, qi))
-    qi, vi, exact = qi[order], vi[order], exact[order]
-    place = np.arange(len(qi)) - np.searchsorted(qi, qi)
-    best = place < k
-    return query_ids[qi[best]], ids[vi[best]], exact[best]
+    return best_of(qi, ids[vi], exact, k)
+
+
+def best_of(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k entries of each query with the highest scores, ties to the smaller id."""
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], ids[best], score[best]
+
+
+class Queries:
+    """Queries of one length with the best candidates seen so far."""
+
+    def __init__(self, k: int):
+        self.k, self.ids, self.vectors, self.best = k, [], [], None
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        for i in range(0, len(ids), QUERY_ROWS):
+            self.ids.append(ids[i : i + QUERY_ROWS])
+            self.vectors.append(vectors[i : i + QUERY_ROWS])
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        if self.best is None:
+            self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)) for _ in self.ids]
+        for i, (own, queries) in enumerate(zip(self.ids, self.vectors)):
+            for j in range(0, len(ids), TILE_ROWS):
+                held = self.best[i]
+                last = np.flatnonzero(np.bincount(held[0], minlength=len(own)) == self.k)
+                reached = np.full(len(own), -np.inf)
+                reached[last] = held[2][np.searchsorted(held[0], last, side="right") - 1]
+                found = tile_top(own, queries, ids[j : j + TILE_ROWS], vectors[j : j + TILE_ROWS], self.k, reached)
+                self.best[i] = best_of(*(np.concatenate(x) for x in zip(held, found)), self.k)
+
+    def results(self) -> Iterator[pa.RecordBatch]:
+        for own, (query, ids, score) in zip(self.ids, self.best or []):
+            yield pa.RecordBatch.from_arrays([pa.array(own[query]), pa.array(ids), pa.array(score)], names=["query_id", "vec_id", "score"])
 
 
 def nearest_neighbours(
@@ -96,33 +117,33 @@ def nearest_neighbours(
     """
     found = settle(usable(vectors, id_col, vec_col), "vectors")
     asked = usable(queries, id_col, vec_col)
-    tiles = max(1, -(-found.count() // TILE_ROWS))
-    query_tiles = max(1, -(-asked.count() // QUERY_ROWS))
-    right = _tiles(found, tiles)
-    # Each query tile is sent once to every candidate tile: an equi-join on the
-    # tile number, so that a pair of tiles meets in exactly one task.
-    left = _tiles(asked, query_tiles).select(
-        "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"),
-    )
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    groups = max(1, -(-asked.count() // GROUP_QUERIES))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # A task is a group of queries with a share of the candidates.
+    left = asked.select("id", "v", F.lit(0).alias("side"), dealt(groups).alias("group"), every(SHARES).alias("share"))
+    right = found.select("id", "v", F.lit(1).alias("side"), every(groups).alias("group"), dealt(SHARES).alias("share"))
+    rows = left.unionByName(right).select((F.col("group") * SHARES + F.col("share")).cast("int").alias("task"), F.size("v").alias("dim"), "side", "id", "v")
+    rows = rows.repartitionById(groups * SHARES, F.col("task")).sortWithinPartitions("task", "dim", "side")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, Queries(k)
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                q_ids, ids = np.frombuffer(row.query_ids, np.int64), np.frombuffer(row.ids, np.int64)
-                q = np.frombuffer(row.queries).reshape(len(q_ids), -1)
-                v = np.frombuffer(row.vectors).reshape(len(ids), -1)
-                a, b, s = tile_top(q_ids, q, ids, v, k)
-                yield pd.DataFrame({"share": row.tile % shares, "query_id": a, "vec_id": b, "score": s})
-
-    # Winners merge in two steps, so that no query gathers those of all tiles.
-    shares = max(1, round(tiles**0.5))
-    pairs = left.join(right, ["dim", "tile"]).select("tile", "query_ids", "queries", "ids", "vectors")
+            task, dim, side, ids = (batch[n].to_numpy() for n in ("task", "dim", "side", "id"))
+            turns = np.flatnonzero((np.diff(task) != 0) | (np.diff(dim) != 0) | (np.diff(side) != 0)) + 1
+            for a, b in zip([0, *turns], [*turns, len(ids)]):
+                if a == b:
+                    continue
+                if current != (task[a], dim[a]):
+                    yield from held.results()
+                    current, held = (task[a], dim[a]), Queries(k)
+                vectors = batch["v"].slice(a, b - a).flatten().to_numpy().reshape(b - a, -1)
+                (held.meet if side[a] else held.add)(ids[a:b], vectors)
+        yield from held.results()
+
     entry = F.struct((-F.col("score")).alias("s"), F.col("vec_id").alias("v"))
-    part = pairs.mapInPandas(search, RESULT).groupBy("query_id", "share").agg(
-        F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("top")
-    )
-    merged = part.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k).alias("top"))
+    part = rows.mapInArrow(tidy(search), "query_id long, vec_id long, score double")
+    merged = part.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("top"))
     return merged.select("query_id", F.posexplode("top").alias("p", "t")).select(
         "query_id", (F.col("p") + 1).cast("int").alias("rank"), F.col("t.v").alias("vec_id"),
         (-F.col("t.s")).alias("score"),

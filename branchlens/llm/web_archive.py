@@ -8,11 +8,15 @@ response; later ones are revisits that refer to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL = 100
 LINE = "\r\n"
+# What a revisit record says about its payload, as the format names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _urn(page_id: Column) -> Column:
@@ -20,15 +24,18 @@ def _urn(page_id: Column) -> Column:
 
 
 def write_archive(
-    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", small: int = SMALL
+    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", small: int = SMALL,
+    captured: dt.datetime | None = None,
 ) -> None:
     """Write one record per page to ``path``/records and ``path``/payloads.
 
     A null page is an empty payload, a null address an empty header value.
     Payloads of fewer than ``small`` bytes are always responses. Two different
     payloads with one digest stop the job instead of losing one of them. Line
-    breaks inside an address are percent-encoded.
+    breaks inside an address are percent-encoded. ``captured`` is when the pages
+    were fetched, by default now.
     """
+    date = (captured or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page_id"), F.coalesce(url_col, F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -47,9 +54,9 @@ def write_archive(
     header = F.concat(
         F.lit("WARC/1.1" + LINE + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit(LINE + "WARC-Record-ID: "), F.coalesce(_urn(F.col("page_id")), F.lit("<urn:page:>")),
-        F.lit(LINE + "WARC-Target-URI: "), url,
+        F.lit(LINE + "WARC-Date: " + date + LINE + "WARC-Target-URI: "), url,
         F.lit(LINE + "WARC-Payload-Digest: sha256:"), F.col("digest"),
-        F.when(revisit, F.concat(F.lit(LINE + "WARC-Refers-To: "), _urn(F.col("first")))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"{LINE}WARC-Profile: {SAME_PAYLOAD}{LINE}WARC-Refers-To: "), _urn(F.col("first")))).otherwise(""),
         F.lit(LINE + "Content-Length: "), F.col("size").cast("string"), F.lit(LINE + LINE),
     )
     heads.join(firsts, "digest").select("page_id", "digest", header.alias("header")).write.option("compression", "zstd").parquet(f"{path}/records")

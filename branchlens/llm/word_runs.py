@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.llm.batches import tidy
 from branchlens.llm.textarrays import SPACED_WORD, mix, pieces, word_hashes, word_spans
 
 REPEATS = 4
@@ -130,4 +131,4 @@ def word_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string")
+    return rows.mapInArrow(tidy(run), f"doc_id {kind}, n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string")

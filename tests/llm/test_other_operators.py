@@ -1,5 +1,6 @@
 """Conversations, web pages and vectors against brute force, on made-up rows."""
 
+import datetime as dt
 import hashlib
 
 import numpy as np
@@ -66,3 +67,29 @@ def test_neighbours_equal_all_inner_products(spark):
             best = sorted((-float(usable[q] @ v), i) for i, v in usable.items() if i != q)[:7]
             want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert sorted(tuple(r) for r in found) == sorted(want)
+
+
+def test_records_carry_the_headers_that_the_format_demands(spark, out_dir):
+    text = "<p>long enough to be stored once</p>" * 4
+    pages = spark.createDataFrame([(1, "a", text), (2, "b", text), (2, "b", text)], "page_id long, url string, html string")
+    write_archive(pages, f"{out_dir}/archive", captured=dt.datetime(2025, 3, 1, 12))
+    headers = {r["page_id"]: r["header"] for r in read_records(spark, f"{out_dir}/archive").collect()}
+    for name in ("WARC-Type", "WARC-Record-ID", "WARC-Date: 2025-03-01T12:00:00Z", "Content-Length"):
+        assert all(f"\r\n{name}" in h for h in headers.values())
+    assert "WARC-Profile: http" in headers[2] and "WARC-Profile" not in headers[1]
+    # Repeated pages give a record each.
+    assert describe_archive(spark, f"{out_dir}/archive").count() == 3
+
+
+def test_empty_tables_give_no_records_and_no_neighbours(spark, out_dir):
+    write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{out_dir}/archive")
+    assert describe_archive(spark, f"{out_dir}/archive").count() == 0
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(none, none).count() == 0
+
+
+def test_vectors_meet_only_those_of_their_length_and_repeat(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [1.0, 1.0, 1.0]), (4, [1.0, 0.0, 5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.filter("vec_id in (1, 3)"), k=5)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 2, 2.0), (1, 2, 2, 2.0), (3, 1, 4, 6.0)]

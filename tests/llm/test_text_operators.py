@@ -9,6 +9,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from branchlens.llm.contamination import find_passages
@@ -17,6 +18,7 @@ from branchlens.llm.near_duplicates import near_duplicate_groups, one_of_each_gr
 from branchlens.llm.packing import cutting_patterns, pack_sequences
 from branchlens.llm.repeated_text import COVER, PERIOD, remove_repeats, string_ranks, without_repeats
 from branchlens.llm.token_files import pack, read_tokens, unpack, write_tokens
+from branchlens.llm.tokens import WordEncoder
 from branchlens.llm.toxicity import learn_examples, score_toxicity
 
 SCHEMA = "doc_id long, text string, score string"
@@ -194,6 +196,20 @@ def test_sequences_hold_every_token_once(docs, rows, empty, tokenizer):
     assert pack_sequences(empty, tokenizer).count() == 0
 
 
+def test_short_documents_leave_little_padding(spark, tokenizer):
+    rows = [(i, " ".join(["word"] * (i % 12))) for i in range(6000)]
+    found = pack_sequences(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), tokenizer)
+    total = found.agg({"length": "sum", "sequence_id": "max"}).first()
+    tokens, sequences = total["sum(length)"], total["max(sequence_id)"] + 1
+    assert len(rows) < tokens and sequences * 4096 < 1.1 * tokens + 4096
+
+
+def test_marks_before_a_stop_keep_their_ids(tokenizer):
+    texts = ["CUMHURİYETİ. İstanbul, Diyarbakır.", "कक़, नि. कि", "café. cafe\u0301. naïve,", "", None]
+    ids, bounds = WordEncoder(tokenizer).encode(pa.array(texts, pa.string()), 1)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain_tokens(tokenizer, t, 1) for t in texts]
+
+
 def test_patterns_use_up_the_demand_with_little_waste():
     # Short rests are more frequent than long ones, so that full bins exist.
     demand = 3000 // np.arange(1, 65)
