@@ -32,6 +32,8 @@ PART_SIGNATURES = 1 << 20
 SKETCH = ", ".join(f"s{i} long" for i in range(8)) + ", wide array<bigint>"
 # Sets from this size on also have a sketch that grows with them.
 LARGE = 512
+# Rows of three numbers each that may be broadcast.
+FEW_TEXTS = 1 << 20
 U = np.uint64
 
 
@@ -254,6 +256,8 @@ def verified(pairs: DataFrame, facts: DataFrame, rows: DataFrame) -> DataFrame:
 
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     first = settle(facts.join(used, "node").select("node", "one.*"), "first")
+    # A short list of texts goes to the documents; otherwise they meet in a shuffle.
+    first = F.broadcast(first) if first.count() <= FEW_TEXTS else first
     texts = settle(rows.join(first, ["doc_id", "text_hash"]).select("node", "text"), "texts").dropDuplicates(["node"])
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))

@@ -28,6 +28,8 @@ SPAN = 100
 PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
 PIECE = 1 << 20
 BUCKET = 1 << 21
+# Whole suffixes take more memory to sort than samples do.
+FINER = 4
 U = np.uint64
 _BYTES = mix(np.arange(1, 257, dtype=U))
 _STEP = 0x9E3779B97F4A7C15
@@ -363,7 +365,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     samples = settle(repeated_samples(long, buckets, span), "samples")
     samples = samples.groupBy("node").agg(F.collect_list("samples").alias("samples")).join(first, "node")
-    late = settle(later_strings(long.join(samples, ["node", "doc_id"]).select("doc_id", "node", "text", "samples"), buckets, span), "late")
+    late = settle(later_strings(long.join(samples, ["node", "doc_id"]).select("doc_id", "node", "text", "samples"), buckets * FINER, span), "late")
     starts = late.groupBy("node").agg(F.collect_list("starts").alias("starts")).join(first, "node")
     # Of equal rows one is enough; their texts are the same.
     cut = settle(cut_texts(long.join(starts, ["node", "doc_id"]), span, keep_text), "cut").dropDuplicates(["node"])
