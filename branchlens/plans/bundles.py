@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from branchlens.operators import baskets as bk
 from branchlens.operators import bundles as bu
 from branchlens.sources import read_table, write_table_csv
+from branchlens.sources.storage import persist_shared, shared_work_dir
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +102,10 @@ def bundle_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bundle_suggestions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Up to ten profitable bundles per branch from item sales and till receipts."""
-    out = bu.bundle_suggestions(_sales(spark, tables_dir), _lines(spark, tables_dir))
-    if out_dir:
-        write_table_csv(out, os.path.join(out_dir, "bundle_suggestions"))
+    """Up to ten profitable bundles per branch from item sales and till receipts, also
+    written as CSV (by default to the shared checkpoint folder)."""
+    out = persist_shared(bu.bundle_suggestions(_sales(spark, tables_dir), _lines(spark, tables_dir)))
+    write_table_csv(out, os.path.join(out_dir or shared_work_dir(spark, "bundles"), "bundle_suggestions"))
     return out
 
 

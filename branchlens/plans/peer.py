@@ -14,7 +14,7 @@ from branchlens.operators import monthly as mo
 from branchlens.operators import peer as pe
 from branchlens.operators import segmentation as seg
 from branchlens.sources import read_table, write_table_csv
-from branchlens.sources.storage import persist_shared
+from branchlens.sources.storage import persist_shared, shared_work_dir
 
 FEATURES = seg.PEER_FEATURES
 PEER_STARTS = 10
@@ -40,18 +40,22 @@ def category_share_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def branch_monthly_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The branch x month panel with profit and food / beverage revenue allocated by category ratios."""
-    panel = mo.branch_monthly_panel(*_exports(spark, tables_dir))
-    if out_dir:
-        write_table_csv(panel, os.path.join(out_dir, "branch_monthly_panel"))
+    """The branch x month panel with profit and food / beverage revenue allocated by
+    category ratios, also written as CSV (by default to the shared checkpoint folder)."""
+    panel = persist_shared(mo.branch_monthly_panel(*_exports(spark, tables_dir)))
+    write_table_csv(panel, os.path.join(out_dir or shared_work_dir(spark, "panel"), "branch_monthly_panel"))
     return panel
 
 
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mo.branch_features(mo.branch_monthly_panel(*_exports(spark, tables_dir)))
+
+
 def branch_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Peer features per branch from the allocated panel."""
-    feats = mo.branch_features(mo.branch_monthly_panel(*_exports(spark, tables_dir)))
-    if out_dir:
-        write_table_csv(feats, os.path.join(out_dir, "branch_features"))
+    """Peer features per branch from the allocated panel, also written as CSV (by
+    default to the shared checkpoint folder)."""
+    feats = persist_shared(_features(spark, tables_dir))
+    write_table_csv(feats, os.path.join(out_dir or shared_work_dir(spark, "features"), "branch_features"))
     return feats
 
 
@@ -62,7 +66,7 @@ def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, mean, spread and quartiles of every peer feature, and distinct / mode of the branch id."""
-    return pe.feature_describe(branch_features(spark, tables_dir))
+    return pe.feature_describe(_features(spark, tables_dir))
 
 
 # ------------------------------------------------------------- clustering
@@ -85,12 +89,12 @@ def assign_peer_groups(
 
 
 def _clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assign_peer_groups(branch_features(spark, tables_dir))[0]
+    return assign_peer_groups(_features(spark, tables_dir))[0]
 
 
 def kmeans_select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peer clusters with k among 3, 4 and 5 chosen by mean silhouette."""
-    feats, _, k = assign_peer_groups(branch_features(spark, tables_dir))
+    feats, _, k = assign_peer_groups(_features(spark, tables_dir))
     return feats.select("branch_id", "cluster", F.lit(k).cast("int").alias("k"))
 
 
@@ -102,7 +106,7 @@ def _silhouette_table(per_point: DataFrame) -> DataFrame:
 def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-branch silhouette of the chosen peer groups and their mean (exact,
     over all branch pairs)."""
-    _, z, _ = assign_peer_groups(branch_features(spark, tables_dir))
+    _, z, _ = assign_peer_groups(_features(spark, tables_dir))
     return _silhouette_table(seg.silhouette(z, "branch_id", FEATURES))
 
 
@@ -112,7 +116,7 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0
     The number of groups is chosen on the same sample, so no step compares all
     branches; the work falls with the square of ``fraction``.
     """
-    _, z, _ = assign_peer_groups(branch_features(spark, tables_dir), fraction=fraction)
+    _, z, _ = assign_peer_groups(_features(spark, tables_dir), fraction=fraction)
     per = seg.silhouette_sampled(z, "branch_id", FEATURES, fraction)
     return _silhouette_table(per)
 

@@ -27,3 +27,10 @@ def test_bundle_suggestions_overwrite(spark, sf01, out_dir):
     bundles.bundle_suggestions(spark, sf01, out_dir=out_dir)
     back = read_back(spark, os.path.join(out_dir, "bundle_suggestions"))
     assert back.count() == first.count()
+
+
+def test_features_are_written_as_returned(spark, sf01, out_dir):
+    for job in (peer.branch_monthly_panel, peer.branch_features):
+        table = job(spark, sf01, out_dir=out_dir)
+        ok, why = same_rows(rows_of_spark(read_back(spark, os.path.join(out_dir, job.__name__)), ["branch_id"]), rows_of_spark(table, ["branch_id"]))
+        assert ok, why
