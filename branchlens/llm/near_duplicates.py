@@ -34,6 +34,8 @@ SKETCH = ", ".join(f"s{i} long" for i in range(8)) + ", wide array<bigint>"
 LARGE = 512
 # Rows of three numbers each that may be broadcast.
 FEW_TEXTS = 1 << 20
+# Smallest groups of each set that tell where a pair was met before.
+FIRST_GROUPS = 16
 U = np.uint64
 
 
@@ -300,13 +302,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = settle(verified(tried, facts, rows), "links")
     roots = connected(links)
 
-    # Then all other pairs of a group that links do not join yet.
+    # Then all other pairs of a group that links do not join yet. A pair that shares
+    # many groups counts in the smallest one that both sets list among their first.
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("group").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y").select("group")
-    open_ = placed.join(mixed, "group").join(facts.drop("one"), "node")
+    open_ = settle(placed.join(mixed, "group"), "open")
+    firsts = open_.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("group")), 1, FIRST_GROUPS).alias("firsts"))
+    open_ = open_.join(facts.drop("one").join(firsts, "node"), "node")
     x, y = open_.alias("x"), open_.alias("y")
     unlinked = (F.col("x.group") == F.col("y.group")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-    rest = x.join(y, unlinked & may_be_alike("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    met = F.coalesce(F.array_min(F.array_intersect("x.firsts", "y.firsts")) < F.col("x.group"), F.lit(False))
+    rest = x.join(y, unlinked & may_be_alike("x", "y") & ~met).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     rest = settle(rest.join(tried, ["a", "b"], "left_anti"), "rest")
     more = settle(verified(rest, facts, rows), "more")
     if not more.isEmpty():
