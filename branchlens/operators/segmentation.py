@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.operators.quantiles import exact_quantiles
 from branchlens.sources.storage import checkpoint_base
 
 # Rows per partition of the per-run copies of the points in k-means.
@@ -24,8 +25,9 @@ SCORECARD_FEATURES = ("overall_margin", "growth_rate", "volatility", "beverage_s
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Nulls become the column median of non-null values (0 if none)."""
-    row = df.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in cols]).first()
-    fills = {c: float(row[c]) if row[c] is not None else 0.0 for c in cols}
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])))
+    medians = {r["column"]: r["quantiles"] for r in exact_quantiles(long, ["column"], "x", [0.5]).collect()}
+    fills = {c: medians[c][0] if medians.get(c) else 0.0 for c in cols}
     return df.fillna(fills, subset=list(cols))
 
 
