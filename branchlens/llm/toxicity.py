@@ -1,7 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
-Labelled examples form a TF-IDF index in blocks. For every term a block keeps
-its largest weight, which bounds the cosine of any example in it; a text visits
+Labelled examples form a TF-IDF index with a list of examples for every term.
+Short lists are added up at once. Long ones are cut into blocks and keep each
+block's largest weight, which bounds the cosine of any example in it; a text visits
 blocks in turn and skips those whose bound is below its k-th best cosine, so
 the neighbours are exact. Their votes, weighted by cosine, are turned into
 probabilities by a curve fitted on the examples' own neighbours.
@@ -22,6 +23,8 @@ from branchlens.llm.textarrays import ALNUM_WORD, Words, mix, pieces
 
 BLOCK = 64
 NEIGHBOURS = 15
+# Examples of a term from which its list is a long one.
+LONG_LIST = 64
 STEM = 6
 QUERIES = 512
 
@@ -44,34 +47,53 @@ class Examples:
     ids: np.ndarray
     labels: np.ndarray
     terms: np.ndarray  # sorted hashes
-    idf: np.ndarray
-    blocks: list[np.ndarray]  # terms x examples, unit columns
-    bounds: np.ndarray  # terms x blocks, largest weight
+    weights: np.ndarray  # of the terms
+    starts: np.ndarray  # of each term's short list; long ones have none
+    members: np.ndarray  # examples of the short lists
+    shares: np.ndarray  # their weights, in unit examples
+    row: np.ndarray  # of each term in ``blocks``, -1 for short lists
+    blocks: list[np.ndarray]  # long lists x examples
+    bounds: np.ndarray  # long lists x blocks, largest weight
     steps: np.ndarray  # votes where the calibration curve rises
     curve: np.ndarray
 
-    def weigh(self, words: Words) -> np.ndarray:
-        """Unit TF-IDF rows of texts; zero where no term is known."""
+    def weigh(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """``meet`` for texts; unknown terms don't count."""
         n, size = len(words.bounds) - 1, len(self.terms)
         if not size:
-            return np.zeros((n, 0), dtype=np.float32)
+            return np.zeros((n, 0), dtype=np.float32), np.zeros((n, len(self.ids)), dtype=np.float32)
         text, hashes = text_terms(words)
         place = np.minimum(np.searchsorted(self.terms, hashes), size - 1)
         known = self.terms[place] == hashes
-        counts = np.bincount(text[known] * size + place[known], minlength=n * size).reshape(n, size)
-        return unit(np.log1p(counts).astype(np.float32) * self.idf)
-
-    def nearest(self, texts: np.ndarray, k: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the k nearest of each row; -1 where there are
+        pair, counts = np.unique(text[known] * size + place[known], return_counts=True)
+        text, term = np.divmod(pair, size)
+        return self.meet(text, term, unit(text, np.log1p(counts) * self.weights[term], n), n)
+
+    def meet(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """(weights in the long lists, cosines from the short ones) of ``n`` texts."""
+        long = self.row[term] >= 0
+        rows = np.zeros((n, len(self.bounds)), dtype=np.float32)
+        rows[text[long], self.row[term[long]]] = weight[long]
+        text, term, weight = text[~long], term[~long], weight[~long]
+        sizes = self.starts[term + 1] - self.starts[term]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes)
+        cell = np.repeat(text * len(self.ids), sizes) + self.members[at]
+        sums = np.bincount(cell, np.repeat(weight, sizes) * self.shares[at], minlength=n * len(self.ids))
+        return rows, sums.reshape(n, len(self.ids)).astype(np.float32)
+
+    def nearest(self, texts: np.ndarray, sums: np.ndarray, k: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(examples, cosines) of the k nearest of each text from ``meet``; -1 where there are
         fewer. ``own`` names an example that each row must not find."""
         best = np.full((len(texts), k), -1.0, dtype=np.float32)
         who = np.full((len(texts), k), -1, dtype=np.int64)
-        bound = texts @ self.bounds
+        if not len(self.ids):
+            return who, np.maximum(best, 0)
+        bound = texts @ self.bounds + np.maximum.reduceat(sums, np.arange(0, len(self.ids), BLOCK), axis=1)
         for b in np.argsort(-bound.sum(axis=0), kind="stable"):
             ask = np.flatnonzero((bound[:, b] > 0) & (bound[:, b] * 1.00001 >= best[:, -1]))
             if not len(ask):
                 continue
-            near = texts[ask] @ self.blocks[b]
+            near = texts[ask] @ self.blocks[b] + sums[ask, b * BLOCK : (b + 1) * BLOCK]
             ids = np.broadcast_to(b * BLOCK + np.arange(near.shape[1]), near.shape)
             near = np.where(near > 0, near, -1)
             if own is not None:
@@ -86,8 +108,9 @@ class Examples:
         return (near * (self.labels[who] == 1)).sum(axis=1) / (near.sum(axis=1) + 0.1)
 
 
-def unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.sqrt((rows**2).sum(axis=1, keepdims=True)), 1e-12)
+def unit(text: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """``weight`` of the terms of ``n`` texts, each text scaled to length 1."""
+    return weight / np.maximum(np.sqrt(np.bincount(text, weight**2, minlength=n)), 1e-12)[text]
 
 
 def rising_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,13 +128,13 @@ def rising_curve(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 
 def learn_examples(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_label: int = 1024, most_terms: int = 2048
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_label: int = 1024
 ) -> Examples:
     """Index a hash-chosen sample of about ``per_label`` texts of each label.
 
-    Terms are words and stems in at least five examples whose share differs between the
-    labels by three standard errors; at most ``most_terms`` of them, clearest
-    first. Rows with a null text or label teach nothing.
+    Terms are all words and stems of the examples. Beside its inverse document
+    frequency, a term weighs more the further its shares in the two labels are
+    apart, in standard errors beyond the first. Rows with a null text or label teach nothing.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     rows = rows.filter("text is not null and label in (0, 1)")
@@ -145,20 +168,27 @@ def learn_examples(
     both = np.bincount(place, minlength=len(terms))
     rate = both / (n0 + n1)
     clear = np.abs(in1 / n1 - (both - in1) / n0) / np.sqrt(np.maximum(rate * (1 - rate), 1e-9) * (1 / n0 + 1 / n1))
-    chosen = np.flatnonzero((both >= 5) & (clear >= 3))
-    chosen = np.sort(chosen[np.argsort(-clear[chosen], kind="stable")[:most_terms]])
-    column = np.full(len(terms), -1)
-    column[chosen] = np.arange(len(chosen))
-    mine = column[place] >= 0
-    matrix = np.zeros((len(sample), len(chosen)), dtype=np.float32)
-    matrix[example[mine], column[place][mine]] = np.log1p(counts[mine])
-    idf = np.log((1 + len(sample)) / (1 + both[chosen])).astype(np.float32) + 1
-    matrix = unit(matrix * idf)
-    blocks = [np.ascontiguousarray(matrix[i : i + BLOCK].T) for i in range(0, len(matrix), BLOCK)]
-    bounds = np.stack([b.max(axis=1) for b in blocks], axis=1) if blocks else np.zeros((len(chosen), 0), np.float32)
-    examples = Examples(sample["id"].to_numpy(), labels, terms[chosen], idf, blocks, bounds, np.zeros(1), np.zeros(1))
+    idf = np.log((1 + len(sample)) / (1 + both)) + 1
+    weights = idf * (np.maximum(clear - 1, 0) + 0.1)
+    shares = unit(example, np.log1p(counts) * weights[place], len(sample))
+
+    frequent = np.flatnonzero(both >= LONG_LIST)
+    row = np.full(len(terms), -1)
+    row[frequent] = np.arange(len(frequent))
+    long = row[place] >= 0
+    matrix = np.zeros((len(frequent), len(sample)), dtype=np.float32)
+    matrix[row[place[long]], example[long]] = shares[long]
+    blocks = [np.ascontiguousarray(matrix[:, i : i + BLOCK]) for i in range(0, len(sample), BLOCK)]
+    bounds = np.stack([b.max(axis=1) for b in blocks], axis=1) if blocks else np.zeros((0, 0), np.float32)
+    short = np.flatnonzero(~long)
+    short = short[np.argsort(place[short], kind="stable")]
+    starts = np.searchsorted(place[short], np.arange(len(terms) + 1))
+    examples = Examples(
+        sample["id"].to_numpy(), labels, terms, weights, starts, example[short], shares[short], row, blocks, bounds, np.zeros(1), np.zeros(1)
+    )
     if len(sample):
-        votes = examples.votes(*examples.nearest(matrix, NEIGHBOURS, own=np.arange(len(matrix))))
+        met = examples.meet(example, place, shares, len(sample))
+        votes = examples.votes(*examples.nearest(*met, NEIGHBOURS, own=np.arange(len(sample))))
         true = np.array([totals.get(0, 0) / n0, totals.get(1, 0) / n1])[labels]
         examples.steps, examples.curve = rising_curve(votes, labels, true * len(sample) / true.sum())
     return examples
@@ -178,7 +208,7 @@ def score_toxicity(docs: DataFrame, examples: Examples, text_col: str = "text")
         names = [str(i) for i in index.ids]
         for begin in range(0, len(batch), QUERIES):
             for _, _, data, offsets in pieces(batch[text_col].slice(begin, QUERIES)):
-                who, near = index.nearest(index.weigh(Words(data, offsets, ALNUM_WORD)), NEIGHBOURS)
+                who, near = index.nearest(*index.weigh(Words(data, offsets, ALNUM_WORD)), NEIGHBOURS)
                 step = np.searchsorted(index.steps, index.votes(who, near) + 1e-9, side="right") - 1
                 scores.append(index.curve[np.maximum(step, 0)])
                 evidence += [[{"id": names[w], "cosine": float(c)} for w, c in zip(a[:3], b[:3]) if w >= 0] for a, b in zip(who, near)]

@@ -250,3 +250,45 @@ def test_toxic_texts_resemble_toxic_examples(spark, empty):
     assert [found[i]["predicted"] for i in range(1, 5)] == [1, 0, 0, 0]
     assert found[1]["evidence"] and all(0 <= x["score"] <= 1 for x in found.values())
     assert score_toxicity(empty, learn_examples(labelled.limit(0))).count() == 0
+
+
+def test_toxic_neighbours_equal_all_cosines(spark):
+    r = random.Random(4)
+    # Made-up words: a few in most texts, many in only one or two; "grork" stands for an insult.
+    often, seldom = [f"w{i}" for i in range(12)], [f"rare{i:03}" for i in range(400)]
+    text = lambda: [*r.choices(often, k=12), *r.choices(seldom, k=6)]
+    examples = {i: (text() + ["grork"] * (i < 3), int(i < 60)) for i in range(300)}
+    labelled = spark.createDataFrame([(i, " ".join(t), y) for i, (t, y) in examples.items()], "doc_id long, text string, toxic int")
+
+    def counts(words):
+        found = defaultdict(int)
+        for w in words:
+            found[w] += 1
+            if len(w) > 6:
+                found[w[:6], "stem"] += 1
+        return found
+
+    held = {i: counts(t) for i, (t, _) in examples.items()}
+    weight = {}
+    for term in set().union(*held.values()):
+        toxic, clean = sum(term in held[i] for i in range(60)), sum(term in held[i] for i in range(60, 300))
+        rate = (toxic + clean) / 300
+        apart = abs(toxic / 60 - clean / 240) / np.sqrt(max(rate * (1 - rate), 1e-9) * (1 / 60 + 1 / 240))
+        weight[term] = (np.log(301 / (1 + toxic + clean)) + 1) * (max(apart - 1, 0) + 0.1)
+
+    def vector(found):
+        v = {t: np.log1p(n) * weight[t] for t, n in found.items() if t in weight}
+        size = np.sqrt(sum(x * x for x in v.values()))
+        return {t: x / size for t, x in v.items()}
+
+    vectors = {i: vector(c) for i, c in held.items()}
+    asked = {i: text() + ["unseen"] + ["grork"] * (i == 0) for i in range(40)}
+    asked |= {40: examples[7][0], 41: examples[7][0]}
+    scored = score_toxicity(spark.createDataFrame([(i, " ".join(t)) for i, t in asked.items()], "doc_id long, text string"), learn_examples(labelled))
+    for row in scored.collect():
+        mine = vector(counts(asked[row["doc_id"]]))
+        cosines = {i: sum(x * v.get(t, 0) for t, x in mine.items()) for i, v in vectors.items()}
+        assert [e["cosine"] for e in row["evidence"]] == pytest.approx(sorted(cosines.values(), reverse=True)[:3], abs=1e-5)
+        assert all(cosines[int(e["id"])] == pytest.approx(e["cosine"], abs=1e-5) for e in row["evidence"])
+        if row["doc_id"] == 0:
+            assert {int(e["id"]) for e in row["evidence"]} == {0, 1, 2}
