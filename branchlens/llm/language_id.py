@@ -22,6 +22,8 @@ from branchlens.llm.textarrays import LOWER, pieces, mix
 GRAM = 5  # bytes
 PROBES = 2
 UNKNOWN = "und"
+# Every byte of text takes dozens of bytes while its n-gram is looked up.
+LOOKED_UP_BYTES = 1 << 20
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -130,7 +132,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_col: str = "text")
 
     def decide(batch: pa.RecordBatch) -> list:
         names, scores = [], []
-        for _, _, data, offsets in pieces(batch[text_col]):
+        for _, _, data, offsets in pieces(batch[text_col], LOOKED_UP_BYTES):
             _, counts = sent.value.counts(data, offsets)
             if len(counts):
                 names += [sent.value.languages[i] for i in counts.argmax(axis=0)]

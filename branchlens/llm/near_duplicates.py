@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 from branchlens.llm.batches import tidy
 from branchlens.llm.components import connected
 from branchlens.llm.storage import settle
-from branchlens.llm.textarrays import SPACED_WORD, Words, mix, pieces, shingle_sets
+from branchlens.llm.textarrays import PIECE_BYTES, SPACED_WORD, Words, mix, pieces, shingle_sets
 
 WORDS = 5
 COMMON = 0.001  # share of all documents from which a shingle counts as common
 PART_SIGNATURES = 1 << 20
+# A task indexes so many bytes of text at a time, and sends its signatures on when
+# it holds so many: its memory does not grow with the rows or texts of a batch.
+INDEXED_BYTES = 1 << 20
+BLOCK_SIGNATURES = 1 << 19
 SKETCH = ", ".join(f"s{i} long" for i in range(8)) + ", wide array<bigint>"
 # Sets from this size on also have a sketch that grows with them.
 LARGE = 512
@@ -137,9 +141,9 @@ def may_be_alike(a: str, b: str) -> Column:
     return (4 * F.least(x("n"), y("n")) >= 3 * F.greatest(x("n"), y("n"))) & (7 * apart <= most) & F.when(large, 7 * wide <= most).otherwise(True)
 
 
-def text_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+def text_sets(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, list[np.ndarray]]]:
     """(first row, shingle sets) of the texts, piece by piece."""
-    for begin, _, data, offsets in pieces(texts):
+    for begin, _, data, offsets in pieces(texts, limit):
         yield begin, list(shingle_sets(Words(data, offsets, SPACED_WORD), WORDS))
 
 
@@ -171,39 +175,51 @@ def common_shingles(texts: DataFrame, documents: int) -> np.ndarray:
     return np.sort(kept["shingle"].to_numpy(dtype=np.int64).view(U))
 
 
+def signature_blocks(batches: Iterator[pa.RecordBatch], common: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """What the texts are indexed under, as one row per part of the signatures."""
+    for batch in batches:
+        held: set[int] = set()
+        nodes, keys, waiting = [], [], 0
+        for _, sets in text_sets(batch["text"], INDEXED_BYTES):
+            new = {node: s for s in sets if len(s) > 2 and (node := fingerprint(s)) not in held}
+            held.update(new)
+            doc, signature = segment_signatures(list(new.values()), common)
+            nodes.append(np.array(list(new), dtype=np.int64)[doc])
+            keys.append(signature)
+            waiting += len(signature)
+            if waiting >= BLOCK_SIGNATURES:
+                yield _blocks(np.concatenate(nodes), np.concatenate(keys), parts)
+                nodes, keys, waiting = [], [], 0
+        if waiting:
+            yield _blocks(np.concatenate(nodes), np.concatenate(keys), parts)
+
+
+def _blocks(node: np.ndarray, key: np.ndarray, parts: int) -> pa.RecordBatch:
+    part = (key % U(parts)).astype(np.int64)
+    order = np.lexsort((node, part))
+    node, key, part = node[order], key[order] >> U(16), part[order]
+    cuts = np.searchsorted(part, np.arange(parts + 1))
+    low, high = key.astype("<u4"), (key >> U(32)).astype("<u2")
+    turn = np.concatenate(([True], (node[1:] != node[:-1]) | (part[1:] != part[:-1]))) if len(node) else np.zeros(0, bool)
+    rows = {"part": [], "nodes": [], "counts": [], "low": [], "high": []}
+    for p in range(parts):
+        a, b = cuts[p], cuts[p + 1]
+        if a < b:
+            first = np.flatnonzero(turn[a:b])
+            row = (p, node[a:b][first], np.diff(np.append(first, b - a)).astype("<u2"), low[a:b], high[a:b])
+            for name, x in zip(rows, row):
+                rows[name].append(x if name == "part" else x.tobytes())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows["part"], pa.int32()), *(pa.array(rows[n], pa.binary()) for n in list(rows)[1:])], names=list(rows)
+    )
+
+
 def shared_segments(texts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
     """Distinct groups (``nodes``, sorted) of different sets with a signature in common."""
     sent = texts.sparkSession.sparkContext.broadcast(common)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: dict[int, np.ndarray] = {}
-            nodes, keys = [], []
-            for _, sets in text_sets(batch["text"]):
-                new = {fingerprint(s): s for s in sets if len(s) > 2}
-                new = {node: s for node, s in new.items() if node not in held}
-                held |= dict.fromkeys(new)
-                doc, signature = segment_signatures(list(new.values()), sent.value)
-                nodes.append(np.array(list(new), dtype=np.int64)[doc])
-                keys.append(signature)
-            node, key = np.concatenate(nodes), np.concatenate(keys)
-            part = (key % U(parts)).astype(np.int64)
-            order = np.lexsort((node, part))
-            node, key, part = node[order], key[order] >> U(16), part[order]
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            low, high = key.astype("<u4"), (key >> U(32)).astype("<u2")
-            turn = np.concatenate(([True], (node[1:] != node[:-1]) | (part[1:] != part[:-1]))) if len(node) else np.zeros(0, bool)
-            rows = {"part": [], "nodes": [], "counts": [], "low": [], "high": []}
-            for p in range(parts):
-                a, b = cuts[p], cuts[p + 1]
-                if a < b:
-                    first = np.flatnonzero(turn[a:b])
-                    row = (p, node[a:b][first], np.diff(np.append(first, b - a)).astype("<u2"), low[a:b], high[a:b])
-                    for name, x in zip(rows, row):
-                        rows[name].append(x if name == "part" else x.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["part"], pa.int32()), *(pa.array(rows[n], pa.binary()) for n in list(rows)[1:])], names=list(rows)
-            )
+        return signature_blocks(batches, sent.value, parts)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list] = {}

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import combinations
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from branchlens.llm import near_duplicates
 from branchlens.llm.contamination import find_passages
 from branchlens.llm.language_id import identify, learn_filters
 from branchlens.llm.near_duplicates import near_duplicate_groups, one_of_each_group
@@ -111,6 +113,24 @@ def test_repeats_equal_a_scan_of_all_strings(docs, rows, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_memory_for_indexing_does_not_grow_with_the_batch(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "INDEXED_BYTES", 1 << 16)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 1 << 12)
+    r = random.Random(3)
+    texts = [" ".join(str(r.randrange(10**6)) for _ in range(200)) for _ in range(2000)]
+
+    def most(n):
+        batch = pa.RecordBatch.from_pydict({"text": texts[:n]})
+        tracemalloc.start()
+        found = sum(len(block) for block in near_duplicates.signature_blocks(iter([batch]), np.zeros(0, np.uint64), 4))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found
+        return peak
+
+    assert most(2000) < 1.5 * most(500)
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_near_copies_with_swapped_digits_keep_what_differs(spark, parts):
     # Made-up invoices and log lines that differ in a few digits only.
