@@ -15,10 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from branchlens.llm.textarrays import LOWER, pieces
+from branchlens.llm.textarrays import LOWER, byte_class, pieces
 
 REMEMBERED = 500_000
 _STOPS = frozenset(".,!?;:")
+_LETTER = byte_class((0x61, 0x7A))
+# ASCII punctuation but the apostrophe, which may belong to the word before it.
+_MARK = byte_class((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
+
+
+def marks_apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts, as bytes and offsets, with a space between each a-z and a mark after it."""
+    at = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+    return np.insert(data, at, 32), offsets + np.searchsorted(at, offsets)
 
 
 class WordEncoder:
@@ -36,6 +45,8 @@ class WordEncoder:
         if ids(" ab.\n cd") != ids("ab") + ids(".") + ids("cd"):
             raise ValueError(f"{path} is no word tokenizer: its ids depend on white space")
         self.ignores_case = ids("AB") == ids("ab")
+        letters, marks = (bytes(np.flatnonzero(kind).astype(np.uint8)).decode() for kind in (_LETTER, _MARK))
+        self.cuts_marks = all(ids(" ".join(a + m for a in letters)) == ids(" ".join(f"{a} {m}" for a in letters)) for m in marks)
         self.control = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cuts: dict[str, bool] = {}
         self._forget()
@@ -58,8 +69,8 @@ class WordEncoder:
             part = letters[i : i + 16_384]
             lines = [part[j : j + 64] for j in range(0, len(part), 64)]
             for line, coded in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
-                number = np.array(coded.word_ids)
-                last = np.flatnonzero(np.diff(number, append=-1))
+                number = np.array([*coded.word_ids, -1])
+                last = np.flatnonzero(number[1:] != number[:-1])
                 if len(last) != len(line):  # some letters were split or dropped
                     for word in line:
                         self._keep(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -98,15 +109,16 @@ class WordEncoder:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         ((_, _, data, offsets),) = pieces(texts, limit=1 << 60)
-        strings = lambda bytes_: pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(bytes_))
-        texts = strings(data)
+        strings = lambda bytes_, ends: pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(bytes_))
+        texts = strings(data, offsets)
         if self.ignores_case:
-            lower = strings(LOWER[data])
+            lower = strings(LOWER[data], offsets)
             if not any(pc.any(pc.match_substring(lower, c)).as_py() for c in self.control):
-                texts = lower
+                # "word," and "word" then need only one string to be remembered.
+                texts = strings(*marks_apart(LOWER[data], offsets)) if self.cuts_marks else lower
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        slots = self._find(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        slots = self._find(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         words = split.offsets.to_numpy() - split.offsets[0].as_py()
         # The end id is one more remembered string at the end of each text.
         self._keep("", [])

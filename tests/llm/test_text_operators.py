@@ -224,6 +224,14 @@ def test_short_documents_leave_little_padding(spark, tokenizer):
     assert len(rows) < tokens and sequences * 4096 < 1.1 * tokens + 4096
 
 
+def test_a_word_is_remembered_once_whatever_mark_follows(tokenizer):
+    encoder = WordEncoder(tokenizer)
+    texts = ["Word word, word... word&&& (word) it's word-word.", "word", "!word", None]
+    ids, _ = encoder.encode(pa.array(texts), 2)
+    assert ids.tolist() == [i for t in texts for i in plain_tokens(tokenizer, t, 2)]
+    assert [w for w in encoder.slots if w.startswith("word")] == ["word"]
+
+
 def test_marks_before_a_stop_keep_their_ids(tokenizer):
     texts = ["CUMHURİYETİ. İstanbul, Diyarbakır.", "कक़, नि. कि", "café. cafe\u0301. naïve,", "", None]
     ids, bounds = WordEncoder(tokenizer).encode(pa.array(texts, pa.string()), 1)
