@@ -27,6 +27,7 @@ SPAN = 100
 # Every difference modulo 57 is one of two of these numbers.
 PERIOD, COVER = 57, np.array([0, 1, 3, 13, 32, 36, 43, 52])
 PIECE = 1 << 20
+BLOCK = 1 << 16
 BUCKET = 1 << 21
 # Whole suffixes take more memory to sort than samples do.
 FINER = 4
@@ -37,13 +38,22 @@ _STEP = 0x9E3779B97F4A7C15
 
 def string_hashes(data: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
     """For each size: the hash of the ``size`` bytes from every position on
-    (wrong where they reach past the end), by doubling."""
+    (wrong where they reach past the end). Short blocks stay in the processor's cache."""
+    out = [np.empty(len(data), dtype=U) for _ in sizes]
+    for i in range(0, len(data), BLOCK):
+        for whole, part in zip(out, doubled_hashes(data[i : i + BLOCK + max(sizes)], sizes)):
+            whole[i : i + BLOCK] = part[:BLOCK]
+    return out
+
+
+def doubled_hashes(data: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
+    """``string_hashes`` of one block, by doubling."""
     power, length = _BYTES[data], 1
     out = [(np.zeros(len(data), dtype=U), 0) for _ in sizes]
 
     def after(a: np.ndarray, size_a: int, b: np.ndarray, size_b: int) -> np.ndarray:
         joined = a * U(pow(_STEP, size_b, 1 << 64))
-        joined[: len(a) - size_a] += b[size_a:]
+        joined[: max(len(a) - size_a, 0)] += b[size_a:]
         return joined
 
     while length <= max(sizes):
@@ -55,33 +65,6 @@ def string_hashes(data: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
     return [mix(h) for h, _ in out]
 
 
-def dense_ranks(keys: np.ndarray) -> np.ndarray:
-    """Each key's place among the different keys, from 0."""
-    order = np.argsort(keys)
-    new = np.zeros(len(keys), dtype=U)
-    new[1:] = keys[order][1:] != keys[order][:-1]
-    ranks = np.empty(len(keys), dtype=U)
-    ranks[order] = np.cumsum(new, dtype=U)
-    return ranks
-
-
-def string_ranks(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """Ranks in byte order of the strings of ``size`` bytes that start at ``at``.
-
-    All positions are ranked by 8, 16, 32 ... bytes: two strings that tie in their
-    first half are told apart by the ranks where it ends.
-    """
-    padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    width = min(8, size)
-    first = np.ndarray((len(data),), ">u8", buffer=padded, strides=(1,)).astype(U) >> U(64 - 8 * width)
-    ranks = dense_ranks(first)
-    while width * 2 < size:
-        further = np.zeros(len(data), dtype=U)
-        further[: len(data) - width] = ranks[width:]
-        ranks, width = dense_ranks(ranks << U(32) | further), width * 2
-    return dense_ranks(ranks[at] << U(32) | ranks[at + size - width])
-
-
 def agree(data: np.ndarray, at: np.ndarray, other: np.ndarray, span: int) -> np.ndarray:
     """Whether the ``span`` bytes from ``at`` and from ``other`` are surely equal.
 
@@ -98,6 +81,65 @@ def agree(data: np.ndarray, at: np.ndarray, other: np.ndarray, span: int) -> np.
     return np.repeat(np.logical_and.reduceat(same, begins), ends - begins + 1)
 
 
+def sample_hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` bytes from each position in ``at`` on."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    words = np.ndarray((len(data) + 1,), "<u8", buffer=padded, strides=(1,))
+    width = min(8, size)
+    out = np.zeros(len(at), dtype=U)
+    for i in [*range(0, size - width, 8), size - width]:
+        out = mix(out ^ (words[at + i] << U(64 - 8 * width)))
+    return out
+
+
+def earliest(keys: np.ndarray) -> np.ndarray:
+    """For each key the first place where it stands."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    begins, head = np.flatnonzero(new), np.empty(len(keys), dtype=np.int64)
+    head[order] = np.repeat(np.minimum.reduceat(order, begins), np.diff(np.append(begins, len(keys))))
+    return head
+
+
+def string_ranks(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Ranks in byte order of the strings of ``size`` bytes that start at ``at``.
+
+    Strings that tie are sorted by the bytes that follow, a few at a time; a string
+    without a tie has its place. Once most ties are between copies, those are told
+    by comparing whole runs and need no further look.
+    """
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    words = np.ndarray((len(data) + 1,), ">u8", buffer=padded, strides=(1,))
+    # The strings that still tie, group by group, and their places in byte order.
+    left, place = np.arange(len(at)), np.arange(len(at))
+    first, rank = place == 0, np.zeros(len(at), dtype=np.int64)
+    done, compared = 0, False
+    while done < size and len(left):
+        begins, group = np.flatnonzero(first), np.cumsum(first) - 1
+        width = min((64 - (len(begins) - 1).bit_length()) // 8, size - done)
+        word = words[at[left] + done].astype(U) >> U(64 - 8 * width)
+        done += width
+        differ = np.bitwise_or.reduceat(word ^ word[begins][group], begins) > 0
+        mixed = np.flatnonzero(differ[group])
+        order = mixed[np.argsort(group[mixed].astype(U) << U(8 * width) | word[mixed])]
+        left[mixed], word[mixed] = left[order], word[order]
+        first[1:] |= word[1:] != word[:-1]
+        begins, group = np.flatnonzero(first), np.cumsum(first) - 1
+        rank[left] = place[begins][group]
+        tied = ~(first & np.append(first[1:], True))
+        if not compared and len(mixed) * 4 < len(left):
+            compared, model = True, np.arange(len(at))
+            model[left] = np.minimum.reduceat(left, begins)[group]
+            some, equal = np.sort(left[tied]), np.ones(len(at), dtype=bool)
+            equal[some] = agree(data, at[some], at[model[some]], size)
+            tied &= ~np.logical_and.reduceat(equal[left], begins)[group]
+        left, place, first = left[tied], place[tied], first[tied]
+    used = np.zeros(len(at), dtype=np.int64)
+    used[rank] = 1
+    return (np.cumsum(used) - 1)[rank]
+
+
 def texts_of(column: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(rows, bytes, offsets) of the chosen texts, about a megabyte at a time."""
     for begin, end, data, offsets in pieces(column.take(pa.array(rows)), PIECE):
@@ -132,11 +174,14 @@ def anchors(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each start the smallest hash of a sample-sized string among its first
     ``PERIOD`` positions: equal strings have equal anchors, and neighbours mostly
     share theirs, so that runs of them can travel as one text."""
-    low, width = hashes, 1
-    while width * 2 <= PERIOD:
-        low = np.minimum(low, np.append(low[width:], np.repeat(low[-1:], width)))
-        width *= 2
-    return np.minimum(low[starts], low[np.minimum(starts + PERIOD - width, len(low) - 1)])
+    padded, low = np.append(hashes, np.repeat(hashes[-1:], PERIOD)), np.empty_like(hashes)
+    for i in range(0, len(hashes), BLOCK):
+        part, width = padded[i : i + BLOCK + PERIOD], 1
+        while width * 2 <= PERIOD:
+            part, width = np.minimum(part[:-width], part[width:]), width * 2
+        rest = PERIOD - width
+        low[i : i + BLOCK] = np.minimum(part[:-rest], part[rest:])[: len(hashes) - i][:BLOCK]
+    return low[starts]
 
 
 def by_bucket(buckets: int, bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -178,9 +223,8 @@ def repeated_samples(texts: DataFrame, buckets: int, span: int) -> DataFrame:
             owner, keys = [], []
             for rows, data, offsets in texts_of(batch["text"], np.sort(np.unique(nodes, return_index=True)[1])):
                 text, at = cover_samples(data, offsets, span)
-                (hashes,) = string_hashes(data, [span - PERIOD + 1])
                 owner.append(rows[text].astype(np.uint16 if len(nodes) <= 65536 else np.uint32))
-                keys.append(hashes[at])
+                keys.append(sample_hashes(data, at, span - PERIOD + 1))
             if owner:
                 key = np.concatenate(keys)
                 out = by_bucket(buckets, (key % U(buckets)).astype(np.int32), {"owner": np.concatenate(owner), "key": (key >> U(32)).astype(np.uint32)})
@@ -218,15 +262,18 @@ def repeated_samples(texts: DataFrame, buckets: int, span: int) -> DataFrame:
     return blocks.repartition(buckets, "bucket").mapInArrow(tidy(meet), "node long, samples binary")
 
 
-def strings_of(rows: list[dict], span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(node, document, start, rank) of every string in a bucket's text runs."""
+def strings_of(rows: list[dict], span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(node, start, rank) of every string in a bucket's text runs, by document,
+    text and start."""
     column = lambda name, kind: np.concatenate([np.frombuffer(row[name], kind) for row in rows])
     length, data = column("length", np.uint32).astype(np.int64), column("texts", np.uint8)
-    each = length - span + 1
-    run = np.repeat(np.arange(len(length)), each)
+    node, start = column("nodes", np.int64), column("start", np.uint32)
+    order = np.lexsort((start, node, column("docs", np.int64)))
+    each = length[order] - span + 1
+    run = np.repeat(order, each)
     within = np.arange(len(run)) - np.repeat(np.cumsum(each) - each, each)
     rank = string_ranks(data, (np.cumsum(length) - length)[run] + within, span)
-    return column("nodes", np.int64)[run], column("docs", np.int64)[run], column("start", np.uint32)[run] + within.astype(np.uint32), rank
+    return node[run], start[run] + within.astype(np.uint32), rank
 
 
 def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
@@ -244,14 +291,14 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
             found = []
             for rows, data, offsets in texts_of(batch["text"], own):
                 known = np.concatenate([np.frombuffer(s, np.uint32) for r in rows for s in batch["samples"][int(r)].as_py()])
-                short, full = string_hashes(data, [span - PERIOD + 1, span])
                 _, at = cover_samples(data, offsets, span)
-                starts = possible_starts(data, offsets, at[np.isin((short[at] >> U(32)).astype(np.uint32), known)], span)
+                sampled = (sample_hashes(data, at, span - PERIOD + 1) >> U(32)).astype(np.uint32)
+                starts = possible_starts(data, offsets, at[np.isin(sampled, known)], span)
                 if len(starts):
+                    short, full = string_hashes(data, [span - PERIOD + 1, span])
                     found.append((rows, data, offsets, starts, anchors(starts, short), full[starts]))
             keys = np.concatenate([f[-1] for f in found] or [np.zeros(0, U)])
-            head, same = np.unique(keys, return_index=True, return_inverse=True)[1:]
-            head, first = head[same], np.ones(len(keys), dtype=bool)
+            head, first = earliest(keys), np.ones(len(keys), dtype=bool)
             if found:
                 # Equal hashes only suggest equal strings; their bytes decide.
                 data = np.concatenate([f[1] for f in found])
@@ -294,15 +341,11 @@ def later_strings(texts: DataFrame, buckets: int, span: int) -> DataFrame:
                     part = rows[i : i + 10_000]
                     yield pa.RecordBatch.from_arrays([pa.array([r["node"] for r in part]), pa.array([r["start"] for r in part], pa.binary())], names=["node", "starts"])
                 continue
-            node, doc, start, key = strings_of(rows, span)
-            order = np.argsort(key)
-            same = key[order][1:] == key[order][:-1]
-            again = np.zeros(len(key), dtype=bool)
-            again[order[1:][same]] = again[order[:-1][same]] = True
-            node, doc, start, key = node[again], doc[again], start[again], key[again]
-            order = np.lexsort((start, node, doc, key))
-            node, start, key = node[order], start[order], key[order]
-            head = np.searchsorted(key, key)
+            node, start, rank = strings_of(rows, span)
+            # Of equal strings the earliest is written last and remains.
+            head = np.empty(len(rank), dtype=np.int64)
+            head[rank[::-1]] = np.arange(len(rank))[::-1]
+            head = head[rank]
             later = (node != node[head]) | (start != start[head])
             late.append((node[later], start[later]))
         yield by_node(np.concatenate([n for n, _ in late]), np.concatenate([s for _, s in late]), "starts")

@@ -150,6 +150,29 @@ def test_ranks_follow_byte_order():
         assert string_ranks(data, at, size).tolist() == [places[s] for s in strings]
 
 
+def test_ranks_tell_near_copies_from_copies():
+    r = random.Random(5)
+    passage = r.randbytes(400)
+    # Made-up copies of one passage, some with one changed byte.
+    copies = [bytearray(passage) for _ in range(30)]
+    for copy in copies[::3]:
+        copy[r.randrange(400)] ^= 1
+    data = np.frombuffer(b"".join(copies), np.uint8)
+    at = (np.arange(30)[:, None] * 400 + np.arange(301)).ravel()
+    strings = [data[i : i + 100].tobytes() for i in at]
+    places = {s: n for n, s in enumerate(sorted(set(strings)))}
+    assert string_ranks(data, at, 100).tolist() == [places[s] for s in strings]
+
+
+def test_ranking_a_few_strings_does_not_rank_the_bytes_around_them():
+    data = np.frombuffer(random.Random(4).randbytes(1 << 20), np.uint8)
+    tracemalloc.start()
+    ranks = string_ranks(data, np.arange(0, 1 << 19, 1 << 10), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(ranks.tolist())) == 512 and peak < 2 * len(data)
+
+
 def test_passages_equal_a_scan_of_all_windows(spark, docs, rows, empty):
     items = [(1, " ".join(rows[3][1].split()[20:50])), (2, rows[0][1]), (2, rows[0][1]), (10, None), (11, "..."), (12, " ".join(rows[4][1].split()[:13]))]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
